@@ -2,7 +2,7 @@
 
 import pytest
 
-from transit_analytics.plans import jobs
+from transit_analytics.plans import export_jobs, jobs
 from transit_analytics.plans import reference_sql as R
 
 from .compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -44,7 +44,7 @@ CASES = [
      R.ALL_PAIRS_SHORTEST_PATHS_DIRECTED_SQL, ["from_dept", "to_dept", "shortest_path_dept"]),
     ("estimate_with_fallback", jobs.estimate_with_fallback_job, R.ESTIMATE_WITH_FALLBACK_SQL,
      ["from_dept", "to_dept", "avg_time", "shortest_path_dept", "transit_time_pred"]),
-    ("transit_matrix", jobs.transit_matrix_job, R.TRANSIT_MATRIX_SQL, MATRIX_COLS),
+    ("transit_matrix", export_jobs.transit_matrix_job, R.TRANSIT_MATRIX_SQL, MATRIX_COLS),
     ("transit_matrix_directed", jobs.transit_matrix_directed_job, R.TRANSIT_MATRIX_DIRECTED_SQL,
      MATRIX_COLS),
     ("canonicalize_location_names", jobs.canonicalize_location_names_job,

@@ -206,11 +206,6 @@ def estimate_with_fallback_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _matrix(spark, base_dir).estimates
 
 
-def transit_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The labelled estimate matrix with end departments (undirected paths)."""
-    return _matrix(spark, base_dir).matrix
-
-
 def transit_matrix_directed_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The labelled estimate matrix with direction-respecting path fallbacks."""
     return _matrix(spark, base_dir, directed=True).matrix
