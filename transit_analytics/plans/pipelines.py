@@ -66,9 +66,13 @@ class MatrixPipeline:
     min_trips: int = config.MIN_TRIPS
     same_dept_value: float = config.SAME_DEPT_MINUTES
     whole_minutes: bool = False
+    pair_stats: DataFrame | None = None
 
     @cached_property
     def stats(self) -> DataFrame:
+        """Pairs with enough trips, from the trips unless given precomputed."""
+        if self.pair_stats is not None:
+            return cut_lineage(self.pair_stats)
         return cut_lineage(pairs.pair_duration_stats(self.trips, self.min_trips, self.whole_minutes))
 
     @cached_property
