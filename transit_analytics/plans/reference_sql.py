@@ -203,9 +203,8 @@ NAME_LOOKUP_CTE = f"""name_lk AS (
 
 NAME_ENRICHED_CTE = f"""{NAME_LOOKUP_CTE},
 named AS (
-  SELECT DISTINCT e.* EXCLUDE (transport_from_location, transport_to_location)
-           RENAME (transport_request_id AS order_id, event_instant_local_dttm AS datetime),
-         e.transport_from_location, e.transport_to_location, f.dept AS from_dept, t.dept AS to_dept
+  SELECT DISTINCT e.* RENAME (transport_request_id AS order_id, event_instant_local_dttm AS datetime),
+         f.dept AS from_dept, t.dept AS to_dept
   FROM (SELECT * REPLACE ({_CLEAN.format(c="transport_from_location")} AS transport_from_location,
                           {_CLEAN.format(c="transport_to_location")} AS transport_to_location)
         FROM transport_events) e
