@@ -91,3 +91,24 @@ def test_job_matches_reference_sql(spark, sf001, duck001, name, job, sql, cols):
     actual = rows_of_spark(job(spark, sf001), cols)
     expected = rows_of_duck(duck001, sql, cols)
     assert_same_rows(actual, expected)
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    from .conftest import data_root
+
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables next to the scale folders")
+    return path
+
+
+@pytest.mark.parametrize("name,job,sql,cols", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql, cols):
+    from .conftest import duck_views
+
+    actual = rows_of_spark(job(spark, odd_dir), cols)
+    expected = rows_of_duck(duck_views(odd_dir), sql, cols)
+    assert_same_rows(actual, expected)
