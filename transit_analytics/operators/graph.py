@@ -60,34 +60,31 @@ def shortest_distances(nodes: DataFrame, edges: DataFrame, directed: bool = Fals
     e = cut_lineage(_relaxable_edges(edges, directed))
     e = bounded_broadcast(e)
     dist = cut_lineage(nodes.select(F.col("id").alias("s"), F.col("id").alias("t"),
-                                    F.lit(0.0).alias("d")))
-    frontier = dist
+                                    F.lit(0.0).alias("d"), F.lit(True).alias("improved")))
     n_nodes = nodes.count()
     limit = max_rounds if max_rounds is not None else n_nodes + 1
     rounds = 0
     while True:
-        cand = (
-            frontier.join(e, frontier["t"] == e["src"])
-            .select("s", F.col("dst").alias("t"), (F.col("d") + F.col("weight")).alias("d"))
-            .groupBy("s", "t").agg(F.min("d").alias("d"))
-        )
-        known = dist.select("s", "t", F.col("d").alias("__known"))
-        improved = cut_lineage(
-            cand.join(known, ["s", "t"], "left")
-            .where(F.col("__known").isNull() | (F.col("d") < F.col("__known")))
-            .select("s", "t", "d")
-        )
-        if improved.isEmpty():
+        # The frontier is a filter over the checkpointed distances, so it is
+        # read, not recomputed.
+        frontier = dist.where("improved")
+        if frontier.isEmpty():
             break
         rounds += 1
         if rounds > limit:
             raise RuntimeError(f"shortest paths did not converge in {limit} rounds")
+        cand = (
+            frontier.join(e, frontier["t"] == e["src"])
+            .select("s", F.col("dst").alias("t"), (F.col("d") + F.col("weight")).alias("c"))
+            .groupBy("s", "t").agg(F.min("c").alias("c"))
+        )
+        better = F.col("c").isNotNull() & (F.col("d").isNull() | (F.col("c") < F.col("d")))
         dist = cut_lineage(
-            dist.join(improved.select("s", "t", F.lit(True).alias("__new")), ["s", "t"], "left_anti")
-            .unionByName(improved)
+            dist.select("s", "t", "d").join(cand, ["s", "t"], "full_outer")
+            .select("s", "t", F.when(better, F.col("c")).otherwise(F.col("d")).alias("d"),
+                    better.alias("improved"))
         )
-        frontier = improved
-    return dist
+    return dist.select("s", "t", "d")
 
 
 def all_pairs_shortest_paths(nodes: DataFrame, edges: DataFrame, directed: bool = False) -> DataFrame:
