@@ -107,3 +107,18 @@ def test_tree_recovers_a_step_function(spark):
     tree = models.fit_regression_tree(df)
     preds = {r["preds_rpart"] for r in tree.transform(models.assemble(df)).select("preds_rpart").collect()}
     assert preds == {10.0, 30.0}
+
+
+def test_saved_models_replay(spark, pipeline):
+    from pyspark.ml.regression import DecisionTreeRegressionModel, LinearRegressionModel
+
+    from transit_analytics.plans.model_jobs import load_recipe
+    from transit_analytics.session import new_work_dir
+
+    folder = pipeline.save(new_work_dir(spark, "saved-models"))
+    assert load_recipe(spark, folder) == pipeline.recipe
+    lm = LinearRegressionModel.load(f"{folder}/linear_model")
+    tree = DecisionTreeRegressionModel.load(f"{folder}/tree_model")
+    again = models.score_models(pipeline.design_test, lm, tree).select("order_id", "preds_lm", "preds_rpart")
+    first = pipeline.scored.select("order_id", "preds_lm", "preds_rpart")
+    assert again.exceptAll(first).count() == 0

@@ -16,6 +16,7 @@ from transit_analytics import config
 from transit_analytics.functions.frames import cut_lineage
 from transit_analytics.operators import audit, features, models
 from transit_analytics.plans.pipelines import EventPipeline, MatrixPipeline
+from transit_analytics.session import new_work_dir
 from transit_analytics.sources.tables import Tables
 
 KEY = ["order_id", "from_dept", "to_dept"]
@@ -92,6 +93,20 @@ class ModelPipeline:
     def errors(self) -> DataFrame:
         return models.model_errors(self.scored)
 
+    def save(self, folder: str) -> str:
+        """Keep the fitted preparation and both models for replay on new trips."""
+        self.tables.events.sparkSession.createDataFrame(
+            [(self.recipe.to_json(),)], "recipe string").coalesce(1).write.mode("overwrite").json(
+            f"{folder}/recipe")
+        self.linear_model.write().overwrite().save(f"{folder}/linear_model")
+        self.tree_model.write().overwrite().save(f"{folder}/tree_model")
+        return folder
+
+
+def load_recipe(spark: SparkSession, folder: str) -> features.FeatureRecipe:
+    """The fitted preparation saved by :meth:`ModelPipeline.save`."""
+    return features.FeatureRecipe.from_json(spark.read.json(f"{folder}/recipe").first()["recipe"])
+
 
 def _pipeline(spark: SparkSession, base_dir: str, **kw) -> ModelPipeline:
     return ModelPipeline(Tables.load(spark, base_dir), **kw)
@@ -174,8 +189,13 @@ def model_errors_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duration_model_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test mean absolute error of the linear model, the tree and the matrix lookup."""
+    """Test mean absolute error of the linear model, the tree and the matrix lookup.
+
+    The fitted preparation and both models are saved under a fresh folder of
+    the shared checkpoint root.
+    """
     mp = _pipeline(spark, base_dir)
+    mp.save(new_work_dir(spark, "duration-models"))
     e = mp.errors.agg(
         F.count(F.lit(1)).alias("n"), F.avg("error_lm").alias("lm"), F.avg("error_tree").alias("tree"))
     lookup = mp.design_test.agg(
