@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from transit_analytics.llm.bpe import encode_documents
+from transit_analytics.llm.simhash import near_duplicates
 from transit_analytics.llm.token_shards import read_token_shards, write_token_shards
 from transit_analytics.session import new_work_dir
 
@@ -32,3 +33,8 @@ def token_shards_job(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'token-shards')}/shards"
     write_token_shards(table(spark, folder, "documents"), path, vocabulary_file(), END_ID)
     return read_token_shards(spark, path, checksums=True)
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents by near-equal text."""
+    return near_duplicates(table(spark, folder, "documents"))
