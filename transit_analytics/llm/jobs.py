@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from transit_analytics.llm.bpe import encode_documents
+from transit_analytics.llm import quality, toxicity
+from transit_analytics.llm.bpe import count_tokens, encode_documents
+from transit_analytics.llm.packing import pack_documents
 from transit_analytics.llm.simhash import near_duplicates
 from transit_analytics.llm.token_shards import read_token_shards, write_token_shards
 from transit_analytics.session import new_work_dir
@@ -38,3 +41,35 @@ def token_shards_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by near-equal text."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of all documents; the held-out fold shows how far to trust it."""
+    docs = table(spark, folder, "documents")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, table(spark, folder, "labels")))
+    held_out = quality.fold(F.col("doc_id"), quality.FOLDS) == quality.HELD_OUT_FOLD
+    return with_prediction(scored, held_out, "quality_score", quality.THRESHOLD)
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the toxicity of all documents; the held-out fold shows how far to trust it."""
+    docs = table(spark, folder, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, table(spark, folder, "labels")))
+    held_out = toxicity.fold(F.col("doc_id"), toxicity.FOLDS) == toxicity.HELD_OUT_FOLD
+    return with_prediction(scored, held_out, "toxicity_score", toxicity.THRESHOLD)
+
+
+def with_prediction(scored: DataFrame, held_out: Column, score: str, threshold: float) -> DataFrame:
+    rows = scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"))
+    return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def with_lengths(docs: DataFrame) -> DataFrame:
+    """What packing needs of each document: tokens with the end token, source, and cluster of equal texts."""
+    counted = count_tokens(docs.select("doc_id", "source", "text"), vocabulary_file())
+    return counted.select("doc_id", "source", F.xxhash64("text").alias("cluster"), (F.col("n_tokens") + 1).alias("n_tokens"))
+
+
+def packing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences."""
+    return pack_documents(with_lengths(table(spark, folder, "documents")))
