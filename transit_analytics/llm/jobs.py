@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from transit_analytics.llm import quality, toxicity
 from transit_analytics.llm.bpe import count_tokens, encode_documents
+from transit_analytics.llm.exact_search import exact_top_k
+from transit_analytics.llm.hamming_search import nearest_vectors
 from transit_analytics.llm.packing import pack_documents
 from transit_analytics.llm.simhash import near_duplicates
 from transit_analytics.llm.token_shards import read_token_shards, write_token_shards
@@ -73,3 +75,13 @@ def with_lengths(docs: DataFrame) -> DataFrame:
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences."""
     return pack_documents(with_lengths(table(spark, folder, "documents")))
+
+
+def exact_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all, by integer inner product."""
+    return exact_top_k(table(spark, folder, "embeddings"), F.col("id") % 50 == 0, k=5, scale=256)
+
+
+def near_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth vector."""
+    return nearest_vectors(table(spark, folder, "embeddings"), F.col("id") % 20 == 0, k=20)
