@@ -14,6 +14,7 @@ from transit_analytics.llm.hamming_search import nearest_vectors
 from transit_analytics.llm.packing import pack_documents
 from transit_analytics.llm.simhash import near_duplicates
 from transit_analytics.llm.token_shards import read_token_shards, write_token_shards
+from transit_analytics.llm.warc import read_warc, write_warc
 from transit_analytics.session import new_work_dir
 
 END_ID = 1
@@ -85,3 +86,13 @@ def exact_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty nearest vectors of every twentieth vector."""
     return nearest_vectors(table(spark, folder, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
+def web_archive_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives and read them back."""
+    path = f"{new_work_dir(spark, 'archive')}/warc"
+    write_warc(table(spark, folder, "pages"), path, date="2025-01-01T00:00:00Z")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1)
+    number = lambda c: F.when(page(c) != "", page(c).cast("long"))
+    return read_warc(spark, path).select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
