@@ -48,8 +48,9 @@ def write_warc(pages: DataFrame, path: str, date: str, key: str = "page_id", url
     rows = pages.select(F.col(key).alias("key"), F.col(url).alias("url"),
                         F.coalesce(F.col(body).cast("string"), F.lit("")).alias("body"))
     rows = rows.withColumn("sha", F.sha1(F.col("body").cast("binary"))).withColumn("size", F.octet_length("body"))
-    repeated = (rows.where(F.col("size") >= revisit_bytes).groupBy("sha")
-                .agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    # Where few bodies repeat, the pages themselves need no shuffle.
+    repeated = bounded_broadcast(cut_lineage(rows.where(F.col("size") >= revisit_bytes).groupBy("sha")
+                .agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")))
     rows = rows.join(repeated, "sha", "left").withColumn(
         "again", F.col("first").isNotNull() & (F.col("key").isNull() | (F.col("key") > F.col("first"))))
     name = lambda k: F.concat(F.lit("<urn:page:"), F.coalesce(k.cast("string"), F.lit("")), F.lit(">"))
