@@ -38,7 +38,18 @@ BATCH_DOCUMENTS = 1000
 
 
 def chunks(text: str) -> list[str]:
-    """The text's runs of characters between white space."""
+    """The text's runs of characters between white space.
+
+    The vocabularies here ignore case.  Where lower case is one letter for one
+    and no special token can come of it, it is applied at once to the whole
+    text, which leaves fewer distinct chunks to encode.
+    """
+    if "<|" not in text:
+        try:
+            text.encode("latin-1")
+            text = text.lower()
+        except UnicodeEncodeError:
+            pass
     if _NOT_SPACE.search(text):
         return [c for c in _SPACE.split(text) if c]
     return text.split()

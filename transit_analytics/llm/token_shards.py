@@ -22,6 +22,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -159,14 +160,15 @@ class LibraryEncoder:
         found = self.library.encode_batch_fast(new, add_special_tokens=False)
         ids = [e.ids for e in found]
         ends = np.cumsum([0, *map(len, ids)]) * self.width
-        raw = np.fromiter((i for x in ids for i in x), f"<u{self.width}").tobytes()
+        raw = np.fromiter(chain.from_iterable(ids), f"<u{self.width}", sum(map(len, ids))).tobytes()
         self.known.update(zip(new, map(raw.__getitem__, map(slice, ends.tolist(), ends[1:].tolist())), strict=True))
 
-    def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+    def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
+        end = np.array([end_id], f"<u{self.width}").tobytes()
         split = [chunks(t or "") for t in texts]
         self.learn(set().union(*split))
         for parts in split:
-            yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), f"<u{self.width}")
+            yield np.frombuffer(b"".join([*map(self.known.__getitem__, parts), end]), f"<u{self.width}")
 
 
 @lru_cache(maxsize=1)
@@ -195,13 +197,13 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                for k, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist()), strict=True):
+                for k, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist(), end_id), strict=True):
                     if held * encoder.width >= shard_bytes and k != keys[-1]:
                         yield pa.RecordBatch.from_arrays([pa.array([Shard.pack(keys, rows, order, encoder.width)])], ["data"])
                         keys, rows, held, order = [], [], 0, order + 1
                     keys.append(k)
-                    rows.append(np.append(ids, np.array([end_id], ids.dtype)))
-                    held += len(ids) + 1
+                    rows.append(ids)
+                    held += len(ids)
         if keys:
             yield pa.RecordBatch.from_arrays([pa.array([Shard.pack(keys, rows, order, encoder.width)])], ["data"])
 
