@@ -58,7 +58,7 @@ CASES = [
       "assignment_status", "datetime", "transporter_id", "addl_requirements_flag"]),
     ("assemble_trips_by_name", jobs.assemble_trips_by_name_job, R.ASSEMBLE_TRIPS_BY_NAME_SQL,
      NAME_TRIP_COLS),
-    ("transit_matrix_by_name", jobs.transit_matrix_by_name_job, R.TRANSIT_MATRIX_BY_NAME_SQL,
+    ("transit_matrix_by_name", export_jobs.transit_matrix_by_name_job, R.TRANSIT_MATRIX_BY_NAME_SQL,
      ["from_dept", "to_dept", "transit_time_pred"]),
     ("fallback_mape", jobs.fallback_mape_job, R.FALLBACK_MAPE_SQL, ["mape", "n_pairs"]),
     ("pair_coverage", jobs.pair_coverage_job, R.PAIR_COVERAGE_SQL,

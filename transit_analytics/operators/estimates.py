@@ -81,8 +81,8 @@ def fallback_mape(paths: DataFrame, stats: DataFrame) -> DataFrame:
     joined = stats.select(*PAIR, "avg_time").join(paths, PAIR)
     # Compared on values snapped to nine decimals, so a path that equals the
     # mean up to binary rounding counts as equal.
-    path = F.col("shortest_path_dept").cast("decimal(38,9)")
-    mean = F.col("avg_time").cast("decimal(38,9)")
-    ape = (F.abs(path - mean) / mean).cast("double")
+    path = F.col("shortest_path_dept").cast("decimal(20,9)")
+    mean = F.col("avg_time").cast("decimal(20,9)")
+    ape = F.try_divide(F.abs(path - mean).cast("double"), mean.cast("double"))
     counted = joined.select(ape.alias("ape")).where((F.col("ape") > 0) & (F.col("ape") < 1))
     return counted.agg(F.avg("ape").alias("mape"), F.count(F.lit(1)).alias("n_pairs"))

@@ -114,21 +114,21 @@ class FeatureRecipe:
         nzv = near_zero_variance(train).where("dropped").select("predictor").collect()
         dropped = sorted(r["predictor"] for r in nzv)
         fill = train.agg(F.avg("avg_ip_to_complete").alias("m")).first()["m"]
-        cats = [c for c in CATEGORICAL if c not in dropped]
         kept, used, base, ind = {}, {}, {}, {}
-        if cats:
-            shares = level_shares(train, cats).collect()
-            for c in cats:
-                levels = [(r["level"], r["train_share"]) for r in shares if r["column"] == c]
-                keep = sorted(lv for lv, s in levels if lv is not None and s >= threshold)
-                pooled = any(lv is None or s < threshold for lv, s in levels)
-                kept[c], used[c] = keep, pooled
-                b = baselines.get(c)
-                if b not in keep:
-                    b = keep[0] if keep else "other"
-                base[c] = b
-                names = [lv for lv in keep if lv != b] + (["other"] if pooled and b != "other" else [])
-                ind[c] = {f"{c}_{sanitize(lv)}": lv for lv in names}
+        shares = level_shares(train, CATEGORICAL).collect()
+        for c in CATEGORICAL:
+            levels = [(r["level"], r["train_share"]) for r in shares if r["column"] == c]
+            keep = sorted(lv for lv, s in levels if lv is not None and s >= threshold)
+            pooled = any(lv is None or s < threshold for lv, s in levels)
+            kept[c], used[c] = keep, pooled
+            if c in dropped:  # its levels are pooled all the same, but give no indicators
+                continue
+            b = baselines.get(c)
+            if b not in keep:
+                b = keep[0] if keep else "other"
+            base[c] = b
+            names = [lv for lv in keep if lv != b] + (["other"] if pooled and b != "other" else [])
+            ind[c] = {f"{c}_{sanitize(lv)}": lv for lv in names}
         return cls(dropped, fill, kept, used, base, ind, threshold)
 
     # -- applying ------------------------------------------------------------
@@ -183,8 +183,9 @@ def pool_rare_levels_table(model: DataFrame, recipe: FeatureRecipe, train: DataF
     """Every level seen in either split, its training share and its pooled level."""
     shares = level_shares(train, columns)
     seen = model.select(*columns).unpivot([], list(columns), "column", "level").distinct()
-    table = seen.join(shares, ["column", "level"], "left").withColumn(
-        "train_share", F.coalesce(F.col("train_share"), F.lit(0.0)))
+    same = (F.col("s.column") == F.col("t.column")) & F.col("s.level").eqNullSafe(F.col("t.level"))
+    table = seen.alias("s").join(shares.alias("t"), same, "left").select(
+        "s.column", "s.level", F.coalesce("t.train_share", F.lit(0.0)).alias("train_share"))
     expr = None
     for c in columns:
         keep = recipe.kept_levels.get(c, [])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transit_analytics.functions.frames import cut_lineage
 from transit_analytics.operators.estimates import MATRIX_COLUMNS
-from transit_analytics.plans.pipelines import EventPipeline, MatrixPipeline
+from transit_analytics.plans.pipelines import EventPipeline, MatrixPipeline, NamePipeline
 from transit_analytics.session import new_work_dir
 from transit_analytics.sources.sinks import read_dated_csv_text, write_dated_csv
 from transit_analytics.sources.tables import Tables
@@ -34,6 +34,14 @@ def transit_matrix_job(spark: SparkSession, base_dir: str, out_dir: str | None =
     return matrix
 
 
+def transit_matrix_by_name_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                               run_date: dt.date | None = None) -> DataFrame:
+    """The older name-keyed estimate matrix with the 8-minute allowance, also written as a dated CSV."""
+    matrix = cut_lineage(NamePipeline(Tables.load(spark, base_dir)).matrix())
+    write_dated_csv(matrix, out_dir or new_work_dir(spark, "estimates"), run_date, estimate="transit_time_pred")
+    return matrix
+
+
 def sink_dated_csv_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        run_date: dt.date | None = None) -> DataFrame:
     """The dated estimate file read back as text, one row per data line."""

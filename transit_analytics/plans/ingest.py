@@ -47,10 +47,13 @@ def write_validated(validated: DataFrame, table_dir: str, quarantine_dir: str,
 
 def read_validated(spark: SparkSession, table_dir: str, quarantine_dir: str) -> DataFrame:
     """The event table and the quarantine read back as one validated log."""
-    good = spark.read.parquet(table_dir).select(
+    # Declared, since a table without rows has no file to take the columns from.
+    columns = ("transport_request_id long, assignment_status string, event_instant_local_dttm timestamp_ntz, "
+               "etl_load_dttm timestamp_ntz")
+    good = spark.read.schema(columns).parquet(table_dir).select(
         "transport_request_id", "assignment_status", "event_instant_local_dttm", "etl_load_dttm",
         F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reject_reason"))
-    bad = spark.read.parquet(quarantine_dir).select(
+    bad = spark.read.schema(f"{columns}, reject_reason string").parquet(quarantine_dir).select(
         "transport_request_id", "assignment_status", "event_instant_local_dttm", "etl_load_dttm",
         F.lit(False).alias("accepted"), "reject_reason")
     return good.unionByName(bad)

@@ -217,11 +217,6 @@ def fallback_mape_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return estimates.fallback_mape(mp.paths, mp.stats)
 
 
-def transit_matrix_by_name_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The older name-keyed estimate matrix with the 8-minute allowance."""
-    return NamePipeline(_tables(spark, base_dir)).matrix()
-
-
 # ---- diagnostics -------------------------------------------------------------------
 
 def unmatched_location_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
