@@ -21,7 +21,6 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark import SparkFiles
@@ -349,21 +348,3 @@ def encode_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text
     names = ["key", "n_tokens"] + (["ids_sha256", "decoded_sha256"] if digests else ["ids", "decoded"])
     schema = f"key {kind}, n_tokens long, {names[2]} {'string' if digests else 'binary'}, {names[3]} string"
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, schema).withColumnRenamed("key", key)
-
-
-def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
-    """Add ``n_tokens``, the number of tokens of every whole text, to every row."""
-    name = share_file(docs, vocabulary)
-
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        cache = cache_from(name)
-        for texts in batches:
-            sizes = []
-            for at in range(0, len(texts), BATCH_DOCUMENTS):
-                split = [chunks(t or "") for t in texts.iloc[at : at + BATCH_DOCUMENTS]]
-                cache.learn(set().union(*split))
-                sizes += [len(cache.encode(parts)) // 4 for parts in split]
-            yield pd.Series(sizes, index=texts.index, dtype="int64")
-
-    return docs.withColumn("n_tokens", count(text))

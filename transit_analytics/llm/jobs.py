@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_analytics.llm import quality, toxicity
-from transit_analytics.llm.bpe import count_tokens, encode_documents
+from transit_analytics.llm.bpe import encode_documents
 from transit_analytics.llm.exact_search import exact_top_k
 from transit_analytics.llm.hamming_search import nearest_vectors
 from transit_analytics.llm.packing import pack_documents
 from transit_analytics.llm.simhash import near_duplicates
-from transit_analytics.llm.token_shards import read_token_shards, write_token_shards
+from transit_analytics.llm.token_shards import count_tokens, read_token_shards, write_token_shards
 from transit_analytics.llm.warc import read_warc, write_warc
 from transit_analytics.session import new_work_dir
 

@@ -25,6 +25,7 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -177,6 +178,22 @@ def encoder_from(name: str) -> LibraryEncoder:
     return LibraryEncoder(SparkFiles.get(name))
 
 
+def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
+    """Add ``n_tokens``, the number of tokens of every whole text, to every row."""
+    name = share_file(docs, vocabulary)
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        encoder = encoder_from(name)
+        for texts in batches:
+            sizes = []
+            for at in range(0, len(texts), 1000):
+                sizes += [len(ids) - 1 for ids in encoder.encode(texts.iloc[at : at + 1000].tolist(), 0)]
+            yield pd.Series(sizes, index=texts.index, dtype="int64")
+
+    return docs.withColumn("n_tokens", count(text))
+
+
 def write_token_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int, key: str = "doc_id",
                        text: str = "text", shard_bytes: int = SHARD_BYTES) -> None:
     """Encode every whole text, add ``end_id`` to each, and write shard files under ``path``.
