@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 CAPACITY = 2048
 GROUP_DOCUMENTS = 4096
+GROUPS_A_TASK = 64
 
 
 class Bins:
@@ -91,5 +92,7 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY, key: str = "doc_id
         packed = pack_group(frame.astype({"key": "Int64"}), capacity)
         return packed.assign(bin=packed["bin"] + (int(names[0]) << 32))
 
+    # The rows are small but take time to pack, so tasks follow the number of groups, not of bytes.
+    dealt = dealt.repartition(-(-groups // GROUPS_A_TASK), "group")
     packed = dealt.groupBy("group").applyInPandas(run, "bin long, place int, key long, start long, tokens long")
     return packed.select(F.col("bin").alias("bin_id"), "place", F.col("key").alias(key), "start", F.col("tokens").alias("n_tokens"))
