@@ -122,3 +122,24 @@ def test_saved_models_replay(spark, pipeline):
     again = models.score_models(pipeline.design_test, lm, tree).select("order_id", "preds_lm", "preds_rpart")
     first = pipeline.scored.select("order_id", "preds_lm", "preds_rpart")
     assert again.exceptAll(first).count() == 0
+
+
+def test_tree_nodes_add_up(spark, pipeline, tmp_path):
+    pipeline.tree_model.write().save(f"{tmp_path}/tree")
+    nodes = {r["node"]: r for r in models.tree_nodes(spark, f"{tmp_path}/tree").collect()}
+    assert nodes[1]["n"] == pipeline.design_train.count()
+    leaves = [k for k, r in nodes.items() if r["split_predictor"] is None]
+    for k, r in nodes.items():
+        if k not in leaves:
+            parts = [nodes[2 * k], nodes[2 * k + 1]]
+            assert r["n"] == sum(p["n"] for p in parts)
+            spread = sum(p["n"] * (p["mse"] + (p["mean"] - r["mean"]) ** 2) for p in parts)
+            assert r["n"] * r["mse"] == pytest.approx(spread)
+    said = {r[0] for r in pipeline.scored.select("preds_rpart").distinct().collect()}
+    assert said <= {nodes[k]["mean"] for k in leaves}
+
+
+def test_exact_quantiles_interpolate(spark):
+    df = spark.createDataFrame([(v,) for v in (4.0, 1.0, 1.0, None, 9.0)], "v double")
+    assert models.exact_quantiles(df, "v", (0.0, 0.25, 0.5, 0.9, 1.0)) == pytest.approx([1.0, 1.0, 2.5, 7.5, 9.0])
+    assert all(np.isnan(models.exact_quantiles(df.limit(0), "v", (0.5,))))

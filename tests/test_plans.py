@@ -23,3 +23,9 @@ def test_trip_assembly_shuffles_once_and_pushes_filters(spark, sf001):
     assert "EqualTo(region_name,Larkspur Health Region)" in formatted
     assert "GreaterThanOrEqual(transport_date" in formatted
     assert "EqualTo(current_status,Completed)" in formatted
+
+
+def test_status_pivot_and_handovers_shuffle_once(spark, sf001):
+    for job in (jobs.pivot_status_times_job, jobs.handover_requests_job):
+        plan = _plan(job(spark, sf001))
+        assert sum("Exchange" in line for line in plan.splitlines()) == 1, plan

@@ -34,6 +34,8 @@ CASES = [
      ["order_id", "from_dept", "to_dept", "hour_assigned", "day_assigned"]),
     ("pair_duration_stats", jobs.pair_duration_stats_job, R.PAIR_DURATION_STATS_SQL,
      ["from_dept", "to_dept", "count", "avg_time"]),
+    ("hourly_pair_profile", jobs.hourly_pair_profile_job, R.HOURLY_PAIR_PROFILE_SQL,
+     ["from_dept", "to_dept", "hour_assigned", "n_trips", "avg_time"]),
     ("rank_busiest_pairs", jobs.rank_busiest_pairs_job, R.RANK_BUSIEST_PAIRS_SQL,
      ["from_dept", "to_dept", "count", "rank"]),
     ("department_nodes", jobs.department_nodes_job, R.DEPARTMENT_NODES_SQL, ["dept", "id"]),

@@ -1,8 +1,8 @@
 """Command line: ``python -m transit_analytics <job> --tables DIR [--out DIR] [--run-date YYYY-MM-DD]``.
 
 ``matrix`` builds the estimate matrix and writes the dated CSV under
-``--out``; ``models`` fits the duration models and writes their test
-errors; ``trips`` writes the assembled trips as Parquet under ``--out``.
+``--out``; ``models`` fits the duration models and writes them and their
+test errors; ``trips`` writes the assembled trips as Parquet under ``--out``.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ def main(argv=None) -> None:
     if args.job == "matrix":
         export_jobs.transit_matrix_job(spark, args.tables, out_dir=args.out, run_date=args.run_date)
     elif args.job == "models":
-        model_jobs.duration_model_comparison_job(spark, args.tables).write.mode("overwrite").csv(
+        model_jobs.duration_model_comparison_job(
+            spark, args.tables, models_dir=f"{args.out}/models").write.mode("overwrite").csv(
             f"{args.out}/duration_model_comparison", header=True)
     else:
         jobs.assemble_trips_job(spark, args.tables).write.mode("overwrite").parquet(f"{args.out}/trips")

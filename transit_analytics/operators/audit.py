@@ -51,11 +51,12 @@ def handover_requests(events: DataFrame) -> DataFrame:
         (F.col("current_status") == F.lit("Completed"))
         & F.col("assignment_status").isin(*_HANDOVER_STATUSES)
     ).select("transport_request_id", "assignment_status", "event_instant_local_dttm",
-             "transporter_id")
+             "transporter_id").repartition("transport_request_id")  # serves both steps below
     latest = latest_event_per_status(rows, "transport_request_id", "assignment_status",
                                      "event_instant_local_dttm")
     per_request = latest.groupBy("transport_request_id").agg(
-        F.countDistinct("transporter_id").alias("n_transporters"),
+        # At most one row per status is left, so the sets stay tiny.
+        F.size(F.collect_set("transporter_id")).cast("long").alias("n_transporters"),
         F.max(F.when(F.col("assignment_status") == F.lit("Completed"), F.col("transporter_id")))
         .alias("completed_by"),
     )

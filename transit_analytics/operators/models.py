@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (DecisionTreeRegressionModel, DecisionTreeRegressor,
                                    LinearRegression, LinearRegressionModel)
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_analytics import config
+from transit_analytics.functions.frames import cut_lineage, dense_number
 
 FEATURES = "features"
 
@@ -62,12 +63,24 @@ def coefficient_table(model: LinearRegressionModel, predictors=config.MODEL_PRED
         (p, float(c)) for p, c in zip(predictors, model.coefficients.toArray())]
 
 
+def exact_quantiles(df: DataFrame, column: str, shares) -> list[float]:
+    """Quantiles interpolated between order statistics, at most two rows read back for each."""
+    numbered = cut_lineage(dense_number(df.select(column).where(F.col(column).isNotNull()), [F.col(column)], "rank"))
+    places = [share * (numbered.count() - 1) for share in shares]
+    wanted = {int(at) + step for at in places for step in (1, 2)}
+    value = {r["rank"]: float(r[column]) for r in numbered.where(F.col("rank").isin(*wanted)).collect()}
+    if not value:
+        return [float("nan")] * len(places)
+    return [value[int(at) + 1] + (at % 1) * (value.get(int(at) + 2, 0.0) - value[int(at) + 1] if at % 1 else 0.0)
+            for at in places]
+
+
 def linear_model_summary_rows(model: LinearRegressionModel, train: DataFrame,
                               predictors=config.MODEL_PREDICTORS, label: str = "duration"):
     """(term, statistic, value) rows: per-term inference and model fit statistics.
 
     Residual quantiles are exact, interpolated linearly between order
-    statistics, and computed by a Spark aggregate over the residuals.
+    statistics; the residuals are sorted and numbered across tasks.
     """
     s = model.summary
     terms = list(predictors) + ["(Intercept)"]
@@ -80,22 +93,18 @@ def linear_model_summary_rows(model: LinearRegressionModel, train: DataFrame,
     p = len(predictors) + 1
     r2 = s.r2
     f_stat = (r2 / (p - 1)) / ((1 - r2) / (n - p)) if n > p and r2 < 1 else float("inf")
-    q = s.residuals.agg(
-        F.min("residuals").alias("mn"),
-        F.percentile("residuals", [0.25, 0.5, 0.75]).alias("qs"),
-        F.max("residuals").alias("mx"),
-    ).first()
+    q = exact_quantiles(s.residuals, "residuals", (0.0, 0.25, 0.5, 0.75, 1.0))
     rows += [
         ("(model)", "r_squared", float(r2)),
         ("(model)", "adj_r_squared", float(s.r2adj)),
         ("(model)", "f_statistic", float(f_stat)),
         ("(model)", "df_model", float(p - 1)),
         ("(model)", "df_residual", float(n - p)),
-        ("(model)", "residual_min", float(q["mn"])),
-        ("(model)", "residual_q1", float(q["qs"][0])),
-        ("(model)", "residual_median", float(q["qs"][1])),
-        ("(model)", "residual_q3", float(q["qs"][2])),
-        ("(model)", "residual_max", float(q["mx"])),
+        ("(model)", "residual_min", q[0]),
+        ("(model)", "residual_q1", q[1]),
+        ("(model)", "residual_median", q[2]),
+        ("(model)", "residual_q3", q[3]),
+        ("(model)", "residual_max", q[4]),
     ]
     return rows
 
@@ -149,3 +158,27 @@ def tree_summary(tree: DecisionTreeRegressionModel, predictors=config.MODEL_PRED
     rows = [(p, "importance", float(v)) for p, v in zip(predictors, imp)]
     rows += [("(tree)", "depth", float(tree.depth)), ("(tree)", "nodes", float(tree.numNodes))]
     return rows
+
+
+TREE_NODE_SCHEMA = ("node long, n long, mean double, mse double, split_predictor string, split_value double")
+
+
+def tree_nodes(spark: SparkSession, saved: str, predictors=config.MODEL_PREDICTORS) -> DataFrame:
+    """Size, mean, squared error and split of every node of a tree saved under ``saved``.
+
+    The root is node 1 and node k has the children 2k and 2k + 1.  The tree's
+    depth bounds the number of nodes.
+    """
+    stored = {r["id"]: r for r in spark.read.parquet(f"{saved}/data").collect()}
+    rows, open_nodes = [], [(1, 0)]
+    while open_nodes:
+        number, at = open_nodes.pop()
+        r = stored[at]
+        inner = r["leftChild"] >= 0
+        count, total, squares = r["impurityStats"]  # saved leaves carry no impurity of their own
+        rows.append((number, int(count), r["prediction"], max(0.0, squares / count - (total / count) ** 2),
+                     predictors[r["split"]["featureIndex"]] if inner else None,
+                     r["split"]["leftCategoriesOrThreshold"][0] if inner else None))
+        if inner:
+            open_nodes += [(2 * number, r["leftChild"]), (2 * number + 1, r["rightChild"])]
+    return spark.createDataFrame(sorted(rows), TREE_NODE_SCHEMA)

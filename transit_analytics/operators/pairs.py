@@ -41,6 +41,13 @@ def pair_duration_stats(trips: DataFrame, min_trips: int = config.MIN_TRIPS,
     )
 
 
+def hourly_pair_profile(trips: DataFrame) -> DataFrame:
+    """Trips and mean minutes per ordered pair and wall-clock hour of assignment."""
+    return trips.groupBy(*PAIR, F.hour("assigned_at").alias("hour_assigned")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum(seconds_from_minutes(F.col("duration"))).alias("total"),
+    ).select(*PAIR, "hour_assigned", F.col("count").alias("n_trips"), mean_from_sums().alias("avg_time"))
+
+
 def pair_coverage(trips: DataFrame, min_trips: int = config.MIN_TRIPS) -> DataFrame:
     """Share of trips (and pairs) that belong to pairs with enough trips."""
     counts = trips.groupBy(*PAIR).agg(F.count(F.lit(1)).alias("n"))

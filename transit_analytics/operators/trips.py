@@ -59,13 +59,6 @@ def _interrupted(drop_when: str):
     raise ValueError("drop_when must be 'all' or 'any'")
 
 
-TRIP_COLUMNS = (
-    "order_id", "from_dept", "to_dept", "transporter_id", "transport_type", "transport_mode",
-    "request_source", "additional_requirements_flag", "assigned_at", "acknowledged_at",
-    "in_progress_at", "completed_at", "duration",
-)
-
-
 def assemble_trips(filtered: DataFrame, key: str = "all", drop_when: str = "all") -> DataFrame:
     """One timed trip per group of a request's mapped, completed events.
 
@@ -114,12 +107,6 @@ def assemble_trips(filtered: DataFrame, key: str = "all", drop_when: str = "all"
     )
 
 
-TRIP_BY_NAME_COLUMNS = (
-    "order_id", "from_location", "to_location", "from_dept", "to_dept", "transporter_id",
-    "acknowledged_at", "in_progress_at", "completed_at", "ack_to_ip", "ip_to_completed", "duration",
-)
-
-
 def assemble_trips_by_name(clean_events: DataFrame) -> DataFrame:
     """The older assembly: name-keyed groups timed in whole minutes per leg."""
     latest = latest_event_per_status(clean_events.select(

@@ -9,9 +9,6 @@ from transit_analytics import config
 from transit_analytics.session import new_work_dir
 from transit_analytics.sources.tables import EVENT_SCHEMA
 
-OUTPUT_COLUMNS = ("transport_request_id", "assignment_status", "event_instant_local_dttm",
-                  "etl_load_dttm", "accepted", "reject_reason")
-
 
 def reject_reason() -> Column:
     """The first failing check, or null for a good row."""

@@ -109,11 +109,9 @@ def pivot_status_times_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per request with the kept time of each declared status."""
     ev = _tables(spark, base_dir).events.select(
         "transport_request_id", "assignment_status", "event_instant_local_dttm")
-    latest = trips.latest_event_per_status(
-        ev.where(F.col("assignment_status").isNotNull()),
-        "transport_request_id", "assignment_status", "event_instant_local_dttm")
-    return trips.pivot_status_times(latest, ["transport_request_id"],
-                                    time_col="event_instant_local_dttm")
+    # The kept time of a status is its latest, so one aggregate suffices.
+    return trips.pivot_status_times(ev.where(F.col("assignment_status").isNotNull()),
+                                    ["transport_request_id"], time_col="event_instant_local_dttm")
 
 
 def assemble_trips_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -153,6 +151,11 @@ def pair_coverage_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.pair_coverage(NamePipeline(_tables(spark, base_dir)).trips)
 
 
+def hourly_pair_profile_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When a route is slow: mean trip minutes per department pair and hour of assignment."""
+    return pairs.hourly_pair_profile(_events(spark, base_dir).trips())
+
+
 def rank_busiest_pairs_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """All pairs by trip count, busiest first, with a gapless rank."""
     return pairs.rank_busiest_pairs(_events(spark, base_dir).trips())

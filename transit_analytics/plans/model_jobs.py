@@ -6,6 +6,7 @@ the shared checkpoint folder, since each feeds several fitted steps.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,6 +20,8 @@ from transit_analytics.plans.pipelines import EventPipeline, MatrixPipeline
 from transit_analytics.session import new_work_dir
 from transit_analytics.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 KEY = ["order_id", "from_dept", "to_dept"]
 
 
@@ -188,14 +191,21 @@ def model_errors_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return _pipeline(spark, base_dir).errors
 
 
-def duration_model_comparison_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def tree_node_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size, mean, error and split of every node of the duration tree."""
+    folder = f"{new_work_dir(spark, 'duration-tree')}/tree_model"
+    _pipeline(spark, base_dir).tree_model.write().save(folder)
+    return models.tree_nodes(spark, folder)
+
+
+def duration_model_comparison_job(spark: SparkSession, base_dir: str, models_dir: str | None = None) -> DataFrame:
     """Test mean absolute error of the linear model, the tree and the matrix lookup.
 
-    The fitted preparation and both models are saved under a fresh folder of
-    the shared checkpoint root.
+    The fitted preparation and both models are saved under ``models_dir``, or
+    else under a fresh folder of the shared checkpoint root, which is logged.
     """
     mp = _pipeline(spark, base_dir)
-    mp.save(new_work_dir(spark, "duration-models"))
+    log.info("models saved under %s", mp.save(models_dir or new_work_dir(spark, "duration-models")))
     e = mp.errors.agg(
         F.count(F.lit(1)).alias("n"), F.avg("error_lm").alias("lm"), F.avg("error_tree").alias("tree"))
     lookup = mp.design_test.agg(

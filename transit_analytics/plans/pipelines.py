@@ -129,14 +129,3 @@ class NamePipeline:
     def matrix(self, same_dept_value: float = config.SAME_DEPT_MINUTES_BY_NAME) -> DataFrame:
         mp = self.matrix_pipeline(same_dept_value)
         return mp.estimates.select("from_dept", "to_dept", "transit_time_pred")
-
-
-def matrix_from_tables(tables: Tables, directed: bool = False, trips_df: DataFrame | None = None,
-                       **event_kw) -> MatrixPipeline:
-    ev = EventPipeline(tables, **event_kw)
-    t = trips_df if trips_df is not None else ev.trips()
-    return MatrixPipeline(t, tables.dept_units, ev.rules, directed=directed)
-
-
-def select_columns(df: DataFrame, cols) -> DataFrame:
-    return df.select(*[F.col(c) for c in cols])

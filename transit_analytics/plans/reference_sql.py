@@ -127,6 +127,11 @@ stats AS (
 
 PAIR_DURATION_STATS_SQL = f"WITH {PAIR_STATS_CTE} SELECT * FROM stats"
 
+HOURLY_PAIR_PROFILE_SQL = f"""WITH {TRIPS_CTE}
+SELECT from_dept, to_dept, CAST(hour(assigned_at) AS INTEGER) AS hour_assigned, count(*) AS n_trips,
+       sum(duration_seconds) / (60.0 * count(*)) AS avg_time
+FROM trips GROUP BY ALL"""
+
 RANK_BUSIEST_PAIRS_SQL = f"""WITH {TRIPS_CTE}
 SELECT from_dept, to_dept, count(*) AS count,
        row_number() OVER (ORDER BY count(*) DESC, from_dept, to_dept) AS rank
