@@ -6,7 +6,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from transit_analytics.llm import packing, quality, toxicity
+from transit_analytics.llm import jobs, packing, quality, toxicity
 
 WORDS = ["".join(random.Random(i).choices("abcdefghijklmnoprstu", k=2 + i % 8)) for i in range(300)]
 INSULTS = ["blorgan", "snivelt", "crudwick"]  # made up for the test
@@ -112,3 +112,8 @@ def test_pipeline_stages(spark, tables, tmp_path):
     assert sum(truth[i].quality and not truth[i].toxic for i in known) > 0.95 * len(known)
     clean = [i for i, r in truth.items() if i is not None and i < 500 and r.quality and not r.toxic]
     assert len(packed & set(clean)) > 0.95 * len(clean)
+
+
+def test_packing_counts_tokens_once(spark, sf0001):
+    plan = jobs.packing_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1

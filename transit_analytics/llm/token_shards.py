@@ -191,7 +191,8 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
                 sizes += [len(ids) - 1 for ids in encoder.encode(texts.iloc[at : at + 1000].tolist(), 0)]
             yield pd.Series(sizes, index=texts.index, dtype="int64")
 
-    return docs.withColumn("n_tokens", count(text))
+    # Marked so that a later filter on the number does not make Spark count everything twice.
+    return docs.withColumn("n_tokens", count.asNondeterministic()(text))
 
 
 def write_token_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int, key: str = "doc_id",
