@@ -1,6 +1,11 @@
 """Licence scans on made-up files."""
 
-from transit_analytics.llm.licenses import scan_licenses
+import re
+
+import pytest
+
+from transit_analytics.llm.license_templates import notices, whole_texts
+from transit_analytics.llm.licenses import NOTICE, scan_licenses
 
 FILES = [
     (1, "a/LICENSE", "Released under the MIT License."),
@@ -28,3 +33,47 @@ def test_own_notices_and_nearest_directories(spark):
     assert [(r.license, r.inherited_from) for r in got if r.doc_id == 2] == [WANT[2]] * 2
     assert len(got) == len(FILES)
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+GNU_HEADER = """/* This file is part of a made-up program.
+ *
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU {} as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ */
+int version = 3;"""
+PROSE = "some words about a tool and what it is good for " * 40
+COMMON_FORMS = [
+    ("GPL-3.0", GNU_HEADER.format("General Public License", "3")),
+    ("GPL-2.0", GNU_HEADER.format("General Public License", "2")),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("AGPL-3.0", "Licensed under the GNU Affero General Public License v3.0"),
+    ("MPL-2.0", "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy of the MPL was not"),
+    ("Apache-2.0", "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file"),
+    ("GPL-3.0", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n"),
+    ("Apache-2.0", "                 Apache License\n           Version 2.0, January 2004\n"),
+    ("MIT", "// SPDX-License-Identifier: MIT\nint x;"),
+    ("(MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0",
+     "/* SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0*/"),
+    ("MIT", PROSE + "It is released under the MIT License. " + PROSE),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    (None, "Licensed under the GNU General Public License. Needs version 3 of the compiler."),
+    (None, "The licence was granted under a bridge, with permission and without warranty."),
+]
+
+
+def test_common_forms_and_whole_texts(spark):
+    texts = dict(whole_texts())
+    untitled = texts["MIT"].split("\n\n", 2)[2]
+    forms = [*COMMON_FORMS, *texts.items(), ("MIT", untitled), ("MIT", "/*\n" + untitled + "*/\n" + PROSE * 5)]
+    df = spark.createDataFrame([(n, f"d{n}/file", text) for n, (_, text) in enumerate(forms)], "doc_id long, path string, text string")
+    got = {r.doc_id: r.license for r in scan_licenses(df).collect()}
+    assert [(n, got[n]) for n in range(len(forms))] == [(n, license) for n, (license, _) in enumerate(forms)]
+
+
+@pytest.mark.parametrize("texts", [whole_texts, notices])
+def test_every_template_passes_the_first_look(texts):
+    assert [t for _, t in texts() if not re.search(NOTICE, t)] == []

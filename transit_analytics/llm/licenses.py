@@ -1,9 +1,10 @@
-"""Licences of files: from notices in their text, or else from the directories above them.
+"""Licences of files: from their text, or else from the directories above them.
 
-Lines that read like licence notices are compared with templates by the cosine
-of their TF-IDF vectors, joined term by term.  A file without a notice of its
-own takes the licence of the nearest directory above it that holds a licence
-file.
+Files that may state a licence are compared, whole, with licence texts, notices
+and titles by TF-IDF weights, joined term by term; terms are pairs of words.
+What surrounds a notice does not count against it.  An SPDX identifier is taken
+as it stands.  A file without a licence of its own takes that of the nearest
+directory above it that holds a licence file.
 """
 
 from __future__ import annotations
@@ -12,57 +13,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transit_analytics.functions.frames import cut_lineage
+from transit_analytics.llm.license_templates import FILLERS, notices, weighted_pairs, whole_texts
 
-# Short notices by which works state common licences, under their SPDX identifiers.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms are permitted under the BSD 3-Clause License",
-    "CC-BY-4.0": "Licensed under CC BY 4.0, Creative Commons Attribution 4.0 International License",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0 Universal",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "LGPL-3.0": "This library is licensed under the GNU Lesser General Public License, version 3",
-    "MIT": "Released under the MIT License",
-    "MPL-2.0": "Subject to the terms of the Mozilla Public License, version 2.0",
-}
-NOTICE = r"(?i)\b(licen[cs]e[ds]?|copying|spdx|redistribut\w+|public domain)\b"
+# Some of this is in every licence text and notice.
+NOTICE = (r"(?i)\b(licen[cs]\w*|copying|spdx|redistribut\w+|public\s+domain|unlicense|permission|warrant(y|ies)|creative\s+commons"
+          r"|[al]?gpl(v\d)?|under\W+((the|an?|terms|and|conditions|of)\W+)*(mit|expat|isc|zlib|cc|cc0|0?bsd|apache|(\w+\W+){1,2}bsd))\b")
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
-LEAST_COSINE = 0.6
+# The share of a licence text, by weight, that a file must hold; notices must be complete.
+LEAST_SHARE = 0.75
+NAME = r"\(*(?!NONE\b|NOASSERTION\b)\w(?:[-+.:\w]*[+\w])?\)*"
+IDENTIFIER = rf"(?i)\bSPDX-License-Identifier:[ \t]*({NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{NAME})*)"
 
 
 def terms(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: (t != "") & ~t.isin(*FILLERS))
 
 
-def match_notices(lines: DataFrame, templates: dict[str, str], least: float) -> DataFrame:
-    """The closest template of every distinct line: (line, license, score), if close enough."""
-    models = lines.sparkSession.createDataFrame(list(templates.items()), "license string, line string")
-    texts = lines.select("line", F.lit(None).cast("string").alias("license")).unionByName(models.select("line", "license"))
-    counts = (texts.select("line", "license", F.explode(terms(F.col("line"))).alias("term"))
-              .groupBy("line", "license", "term").agg(F.count("*").alias("tf")))
-    # Rarity among the notices themselves; each distinct line counts once.
-    total = texts.count()
-    rarity = counts.groupBy("term").agg(F.count("*").alias("df")).select(
-        "term", (F.log((total + 1) / (F.col("df") + 1)) + 1).alias("idf"))
-    weighed = counts.join(rarity, "term").withColumn("weight", F.col("tf") * F.col("idf"))
-    norms = weighed.groupBy("line", "license").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"))
-    unit = (weighed.withColumn("of", F.coalesce("license", F.lit("")))
-            .join(norms.select(F.col("line"), F.coalesce("license", F.lit("")).alias("of"), "norm"), ["line", "of"])
-            .select("line", "license", "term", (F.col("weight") / F.col("norm")).alias("weight")))
-    found = unit.where("license is null").drop("license").join(
-        unit.where("license is not null").select("license", "term", F.col("weight").alias("other")), "term")
-    scores = found.groupBy("line", "license").agg(F.sum(F.col("weight") * F.col("other")).alias("score"))
-    return scores.groupBy("line").agg(F.max(F.struct("score", "license")).alias("best")).select(
-        "line", "best.license", "best.score").where(F.col("score") >= least)
+def stated_identifier(text: Column) -> Column:
+    """The SPDX expression that a text declares; several declarations hold together."""
+    found = F.array_distinct(F.regexp_extract_all(text, F.lit(IDENTIFIER), F.lit(1)))
+    joined = F.array_join(F.transform(found, lambda x: F.when(x.rlike(r"(?i)\sOR\s"), F.concat(F.lit("("), x, F.lit(")"))).otherwise(x)), " AND ")
+    return F.when(F.size(found) == 1, found[0]).when(F.size(found) > 1, joined)
+
+
+def match_templates(texts: DataFrame, least: float) -> DataFrame:
+    """The template that says most of each text (id, words): (id, license, score, rank), if it is there."""
+    rows = weighted_pairs([*whole_texts()], [*notices()])
+    models = texts.sparkSession.createDataFrame(
+        rows, "template int, license string, place int, term string, weight double, total double")
+    following = F.slice("words", 2, F.greatest(F.size("words"), F.lit(1)))
+    pairs = texts.select("id", F.posexplode(F.zip_with("words", following, lambda a, b: F.concat(a, F.lit(" "), b))).alias("at", "term"))
+    # The words of a notice follow each other, so all its pairs give the same start.
+    found = pairs.join(F.broadcast(models), "term").select(
+        "id", "template", "license", "total", "weight", "term", "place", (F.col("at") - F.col("place")).alias("start")).distinct()
+    shares = found.groupBy("id", "template", "license", "total", "start", F.col("place").isNull().alias("whole")).agg(
+        (F.sum("weight") / F.col("total")).alias("score"))
+    close = shares.where(F.col("score") >= F.when(F.col("whole"), least).otherwise(1 - 1e-9))
+    # Of texts that hold each other's words, the closest has the largest projection.
+    rank = F.col("score") * F.sqrt("total")
+    return close.groupBy("id").agg(F.max(F.struct(rank.alias("rank"), F.least("score", F.lit(1.0)).alias("score"), "license")).alias("own"))
 
 
 def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", key: str = "doc_id",
-                  templates: dict[str, str] = TEMPLATES, least: float = LEAST_COSINE) -> DataFrame:
+                  least: float = LEAST_SHARE) -> DataFrame:
     """The licence of every file.
 
-    All lines of a text are looked at, and the closest notice counts, of equals
-    the one whose identifier comes last.  Returns, per row, the key, the path,
-    ``license`` and ``score``, and ``inherited_from``, the directory that a
+    All of a text is looked at.  An SPDX identifier counts before all else, and
+    then the licence text or notice that the file holds most of, of equals the
+    one whose identifier comes last.  GNU licences are named by their version
+    alone, and notices that leave the version open give no licence.  Returns,
+    per row, the key, the path, ``license``, ``score`` (the share of the licence
+    text or notice that is there), and ``inherited_from``, the directory that a
     licence was taken from ("" is the top).  A file without a notice and
     without a licensed directory above it, or without a path, has no licence.
     Null and empty texts have no notices.
@@ -72,14 +73,14 @@ def scan_licenses(files: DataFrame, path: str = "path", text: str = "text", key:
 
     directory = F.regexp_replace(F.col("path"), "/?[^/]*$", "")
     rows = files.select(F.col(key).alias("key"), F.col(path).alias("path"), F.col(text).alias("text")).withColumn("directory", directory)
-    noticed = cut_lineage(rows.where(F.col("text").rlike(NOTICE)).select("key", "path", "directory", F.transform(
-        F.filter(F.split("text", r"[\r\n]+"), lambda x: x.rlike(NOTICE)), F.trim).alias("notices")))
-    # Notices repeat in very many files, so each distinct line is matched once.
-    lines = noticed.select(F.explode("notices").alias("line")).distinct()
-    matched = match_notices(lines, templates, least)
-    own = (noticed.select("key", "path", "directory", F.explode("notices").alias("line"))
-           .join(matched, "line").groupBy("key", "path", "directory")
-           .agg(F.max(F.struct("score", "license")).alias("own")))
+    noticed = cut_lineage(rows.where(F.col("text").rlike(NOTICE)).select(
+        F.monotonically_increasing_id().alias("id"), "key", "path", "directory",
+        stated_identifier(F.col("text")).alias("stated"), terms(F.col("text")).alias("words")))
+    matched = match_templates(noticed.where("stated is null").select("id", "words"), least)
+    stated = F.when(F.col("stated").isNotNull(), F.struct(
+        F.lit(float("inf")).alias("rank"), F.lit(1.0).alias("score"), F.col("stated").alias("license")))
+    own = (noticed.drop("words").join(matched, "id", "left").withColumn("own", F.coalesce(stated, "own"))
+           .where("own is not null").groupBy("key", "path", "directory").agg(F.max("own").alias("own")))
     top = (own.where(name_in(F.col("path")).rlike(LICENCE_FILE)).groupBy("directory")
            .agg(F.max("own").alias("given")).select(F.col("directory").alias("above"), "given"))
     parts = F.split("directory", "/")
