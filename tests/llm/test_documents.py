@@ -117,3 +117,19 @@ def test_pipeline_stages(spark, tables, tmp_path):
 def test_packing_counts_tokens_once(spark, sf0001):
     plan = jobs.packing_job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    rng = random.Random(5)
+    text = rng.choices(WORDS, k=400)
+    docs = [(i, " ".join([*text[:-1], f"end{i}"]), "en", f"s{i}", 0) for i in range(6)]  # made-up near copies, each of its own source
+    docs += [(100 + i, " ".join(rng.choices(WORDS, k=20)), "en", f"t{i}", 0) for i in range(6)]
+    spark.createDataFrame([(i, t[:1500] + t[-5:] if i < 6 else t, *rest) for i, t, *rest in docs], SCHEMA).write.parquet(
+        f"{tmp_path}/documents.parquet")
+    near = jobs.near_duplicates_job(spark, str(tmp_path)).where("doc_id < 6").toPandas()
+    clusters = near.set_index("doc_id").component_id
+    assert clusters.nunique() < 6
+    got = jobs.packing_job(spark, str(tmp_path)).toPandas()
+    assert set(got.doc_id) == {d[0] for d in docs}
+    both = got[got.doc_id < 6].assign(cluster=lambda x: x.doc_id.map(clusters))
+    assert not both.groupby("bin_id").doc_id.nunique().gt(both.groupby("bin_id").cluster.nunique()).any()

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transit_analytics.functions.frames import bounded_broadcast, cut_lineage
 from transit_analytics.llm import quality, toxicity
 from transit_analytics.llm.bpe import encode_documents
 from transit_analytics.llm.exact_search import exact_top_k
@@ -73,9 +74,18 @@ def with_lengths(docs: DataFrame) -> DataFrame:
     return counted.select("doc_id", "source", F.xxhash64("text").alias("cluster"), (F.col("n_tokens") + 1).alias("n_tokens"))
 
 
+def join_near_copies(lengths: DataFrame, docs: DataFrame) -> DataFrame:
+    """Put documents of near-equal texts, and not only of equal ones, into one cluster."""
+    # Grouped by text, not by doc_id, which rows may lack or repeat.
+    groups = near_duplicates(docs.select(F.xxhash64("text").alias("cluster"), "text"), key="cluster")
+    others = bounded_broadcast(cut_lineage(groups.where("cluster != component_id").select("cluster", "component_id").distinct()))
+    return lengths.join(others, "cluster", "left").withColumn("cluster", F.coalesce("component_id", "cluster")).drop("component_id")
+
+
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return pack_documents(with_lengths(table(spark, folder, "documents")))
+    """Pack all documents into training sequences that hold no near copies of each other."""
+    docs = table(spark, folder, "documents")
+    return pack_documents(join_near_copies(with_lengths(docs), docs))
 
 
 def exact_neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
