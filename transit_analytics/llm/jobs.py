@@ -12,7 +12,9 @@ from transit_analytics.llm import quality, toxicity
 from transit_analytics.llm.bpe import encode_documents
 from transit_analytics.llm.exact_search import exact_top_k
 from transit_analytics.llm.hamming_search import nearest_vectors
+from transit_analytics.llm.language_model import score_texts
 from transit_analytics.llm.packing import pack_documents
+from transit_analytics.llm.samples import fold
 from transit_analytics.llm.simhash import near_duplicates
 from transit_analytics.llm.token_shards import count_tokens, read_token_shards, write_token_shards
 from transit_analytics.llm.warc import read_warc, write_warc
@@ -63,6 +65,13 @@ def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
     return with_prediction(scored, held_out, "toxicity_score", toxicity.THRESHOLD)
 
 
+def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents under models that have not seen a seventh of them."""
+    seen = fold(F.col("doc_id"), 7) != 2
+    scored = score_texts(table(spark, folder, "documents"), seen)
+    return scored.withColumn("held_out", ~F.col("learned")).drop("learned")
+
+
 def with_prediction(scored: DataFrame, held_out: Column, score: str, threshold: float) -> DataFrame:
     rows = scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"))
     return rows.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
