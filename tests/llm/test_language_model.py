@@ -79,8 +79,9 @@ def test_scores_equal_plain_recursion(spark):
 
 
 def test_chances_of_all_bytes_add_up_to_one(spark):
-    grams = spark.range(256).select((F.col("id") + 97 * 256).alias("gram"), F.when(F.col("id") == 98, 5).otherwise(0).alias("n"))
-    total = context_tree(grams, 1).agg(F.sum(F.pow(F.lit(10.0), "log10p")), F.max("log10p")).first()
+    counts = F.when(F.col("id") == 98, 5).otherwise(0).cast("long")  # "abcb", five times
+    grams = spark.range(256).select((F.col("id") + 0x61626300).alias("gram"), counts.alias("n"))
+    total = context_tree(grams, 3).agg(F.sum(F.pow(F.lit(10.0), "log10p")), F.max("log10p")).first()
     assert total[0] == pytest.approx(1) and 10 ** total[1] > 0.3
 
 
@@ -91,10 +92,9 @@ def test_without_rows_or_learning_texts(spark):
     assert got[None].score == pytest.approx(-8 * math.log10(2)) and got[None].n_known == 0 and got[1].train_tokens == 0
 
 
-def test_log_gamma(spark):
-    values = [0.5, 1.0, 1.5, 7.5, 1e4 + 0.5, 1e9]
-    got = spark.createDataFrame([(v,) for v in values], "x double").select("x", log_gamma(F.col("x")).alias("y")).collect()
-    assert all(r.y == pytest.approx(math.lgamma(r.x), rel=1e-10, abs=1e-9) for r in got)
+def test_log_gamma():
+    values = np.array([0.5, 1.0, 1.5, 7.5, 1e4 + 0.5, 1e9])
+    assert log_gamma(values) == pytest.approx([math.lgamma(v) for v in values], rel=1e-10, abs=1e-9)
 
 
 def test_slices_of_the_table_add_up(spark):

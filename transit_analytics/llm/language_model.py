@@ -7,15 +7,16 @@ every node estimates the decision by Krichevsky and Trofimov's rule from all
 that the learning texts did there, and the tree weights the estimates of all
 depths by how well each one coded the learning texts.
 
-The trees are tables of nodes.  Spark adds them up from the leaves to the roots,
-one depth at a time, and carries the mixture back down, so no task holds a
-whole model.  A unigram model of words is scored beside it for comparison.
+Spark deals the trees' branches to tasks by the last bytes of context; only the
+few nodes with shorter contexts are put together in one place.  A unigram model
+of words is scored beside it for comparison.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
 
@@ -33,6 +34,8 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 POSITIONS_AT_ONCE = 1 << 20
 TEXTS_AT_ONCE = 1000
 GRAMS_HELD = 1 << 22
+GRAMS_WEIGHED = 1 << 17
+SUFFIX = 2
 SLICE_GRAMS = 4_000_000  # of the table that a task holds at once
 DOCUMENTS_AT_ONCE = 4096
 COUNT_BITS = 20  # of a posting, beside 12 for the document
@@ -86,47 +89,114 @@ def gram_counts(texts: DataFrame, depth: int) -> DataFrame:
     return texts.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def log_gamma(x: Column) -> Column:
+def log_gamma(x: np.ndarray) -> np.ndarray:
     """The natural logarithm of the gamma function, for x above 0: Stirling's series at x + 8."""
     z = x + 8
-    below = reduce(lambda product, k: product * (x + k), range(1, 8), x)
     r = 1 / (z * z)
     series = (1 / 12 - r * (1 / 360 - r * (1 / 1260 - r / 1680))) / z
-    return (z - 0.5) * F.log(z) - z + 0.5 * math.log(2 * math.pi) + series - F.log(below)
+    return (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + series - np.log(math.prod(x + k for k in range(8)))
+
+
+@dataclass
+class Level:
+    """Nodes of one context length: their decisions so far and, as logarithms, how well they coded them."""
+
+    node: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    children: np.ndarray | None = None  # how well the nodes below coded them; None: there are none
+    up: np.ndarray | None = None  # where the node above stands in its level
+
+    def __post_init__(self) -> None:
+        own = log_gamma(self.zeros + 0.5) + log_gamma(self.ones + 0.5) - log_gamma(self.zeros + self.ones + 1) - math.log(math.pi)
+        if self.children is None:
+            self.weighted, self.share = own, np.ones(len(own))
+        else:  # half the weight for the node's own estimate and half for its children's
+            self.weighted = np.logaddexp(own, self.children) - math.log(2)
+            self.share = np.exp(own - math.log(2) - self.weighted)
+
+    def above(self, context: int) -> Level:
+        """The level whose contexts have ``context`` bytes."""
+        node, self.up = np.unique(self.node & (1 << 8 * (context + 1)) - 1, return_inverse=True)
+        return Level(node, *(np.bincount(self.up, x, len(node)) for x in (self.zeros, self.ones, self.weighted)))
+
+    def mix(self, chance: np.ndarray | float, rest: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """Add these nodes' estimates of a one to what the levels above said; returns that and the weight that is left."""
+        own = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        return chance + rest * self.share * own, rest * (1 - self.share)
+
+
+class Branch:
+    """The levels from whole grams up to contexts of ``SUFFIX`` bytes."""
+
+    def __init__(self, gram: np.ndarray, n: np.ndarray, depth: int):
+        at, byte = np.arange(8), (gram & 255)[:, None]
+        self.bit = byte >> 7 - at & 1
+        # A node is its context and the byte's bits so far, led by a one.
+        node, leaf = np.unique((gram[:, None] & -256) + (1 << at | byte >> 8 - at), return_inverse=True)
+        self.leaf = leaf.reshape(-1, 8)
+        ones = np.bincount(leaf.ravel(), (n[:, None] * self.bit).ravel(), len(node))
+        self.levels = [Level(node, np.bincount(leaf.ravel(), np.repeat(n, 8), len(node)) - ones, ones)]
+        for context in range(depth - 1, SUFFIX - 1, -1):
+            self.levels.append(self.levels[-1].above(context))
+
+    def log10_chances(self, chance: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """Each gram's probability, given what the contexts shorter than ``SUFFIX`` say."""
+        for level in reversed(self.levels):
+            chance, rest = level.mix(chance, rest) if level is self.levels[-1] else level.mix(chance[level.up], rest[level.up])
+        chance = chance[self.leaf]
+        return np.log10(np.where(self.bit == 1, chance, 1 - chance)).sum(axis=1)
 
 
 def context_tree(grams: DataFrame, depth: int) -> DataFrame:
     """``gram``, ``n`` and ``log10p``, the probability of its last byte behind the others.
 
     ``grams`` has every gram that will be asked for, with ``n``, how often the
-    learning texts hold it (0 for grams that only other texts hold).
+    learning texts hold it (0 for grams that only other texts hold).  Grams that
+    share the last ``SUFFIX`` bytes of context are weighted together, first to
+    see how well they are coded and then, once the few shorter contexts are
+    known, for their probabilities.
     """
-    bits = grams.select("gram", "n", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("at")).select(
-        "gram", "n",
-        # A node is its context and the byte's bits so far, led by a one.
-        F.expr("gram - gram % 256 + shiftleft(1, at) + shiftright(gram % 256, 8 - at)").alias("node"),
-        F.expr("shiftright(gram % 256, 7 - at) % 2").alias("bit"))
-    estimate = (log_gamma(F.col("zeros") + 0.5) + log_gamma(F.col("ones") + 0.5) - log_gamma(F.col("zeros") + F.col("ones") + 1.0)
-                - math.log(math.pi))
-    level = bits.groupBy("node").agg(F.sum(F.expr("n * (1 - bit)")).alias("zeros"), F.sum(F.expr("n * bit")).alias("ones"))
-    levels = [cut_lineage(level.withColumn("weighted", estimate).withColumn("share", F.lit(1.0)))]
-    for left in range(depth, 0, -1):
-        above = levels[-1].groupBy(F.col("node").bitwiseAND(F.lit((1 << 8 * left) - 1)).alias("node")).agg(
-            F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("children"))
-        # Half the weight for the node's own estimate and half for its children's.
-        own, most = F.col("own"), F.greatest("own", "children")
-        both = most + F.log(F.exp(own - most) + F.exp(F.col("children") - most))
-        levels.append(cut_lineage(above.withColumn("own", estimate).select(
-            "node", "zeros", "ones", (both - math.log(2)).alias("weighted"), F.exp(own - both).alias("share"))))
-    one = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
-    mixed = levels.pop().select("node", (F.col("share") * one).alias("p"), (1 - F.col("share")).alias("rest"))
-    for known in range(1, depth + 1):
-        above = mixed.select(F.col("node").alias("up"), F.col("p").alias("so_far"), F.col("rest").alias("open"))
-        mixed = levels.pop().withColumn("up", F.col("node").bitwiseAND(F.lit((1 << 8 * known) - 1))).join(above, "up").select(
-            "node", (F.col("so_far") + F.col("open") * F.col("share") * one).alias("p"),
-            (F.col("open") * (1 - F.col("share"))).alias("rest"))
-    return bits.join(mixed, "node").groupBy("gram", "n").agg(
-        F.sum(F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))).alias("log10p"))
+    suffix = F.expr(f"gram div 256 % {1 << 8 * SUFFIX}")
+    dealt = cut_lineage(grams.select("gram", "n", suffix.alias("suffix")).repartition("suffix").sortWithinPartitions("suffix", "gram"))
+
+    def branches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Branch]]:
+        held = np.zeros((3, 0), np.int64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held = np.hstack([held, np.stack([c.to_numpy() for c in batch.columns])])
+            # The last suffix may go on in the next batch.
+            cut = held.shape[1] if batch is None else int(np.searchsorted(held[2], held[2, -1])) if held.shape[1] else 0
+            if cut and (batch is None or cut >= GRAMS_WEIGHED):
+                yield held[0, :cut], held[1, :cut], Branch(held[0, :cut], held[1, :cut], depth)
+                held = held[:, cut:]
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, branch in branches(batches):
+            top = branch.levels[-1]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (top.node, top.zeros, top.ones, top.weighted))], ["node", "zeros", "ones", "weighted"])
+
+    # At most 65,536 contexts of two bytes.
+    tops = dealt.mapInArrow(summed, "node long, zeros double, ones double, weighted double").toArrow().sort_by("node")
+    node, zeros, ones, weighted = (tops[c].to_numpy() for c in tops.column_names)
+    lowest = Level(node, zeros, ones)
+    lowest.weighted = weighted
+    levels = [lowest]
+    for context in range(SUFFIX - 1, -1, -1):
+        levels.append(levels[-1].above(context))
+    chance, rest = np.zeros(1), np.ones(1)
+    for level in reversed(levels[1:]):
+        chance, rest = level.mix(chance, rest) if level is levels[-1] else level.mix(chance[level.up], rest[level.up])
+    shared = grams.sparkSession.sparkContext.broadcast((node, chance[lowest.up], rest[lowest.up]))
+
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, chance, rest = shared.value
+        for gram, n, branch in branches(batches):
+            at = np.searchsorted(known, branch.levels[-1].node)
+            yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(n), pa.array(branch.log10_chances(chance[at], rest[at]))],
+                                             ["gram", "n", "log10p"])
+
+    return dealt.mapInArrow(chances, "gram long, n long, log10p double")
 
 
 class GramTable:
@@ -263,8 +333,8 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     keys are kept as they come and learned from as often; other columns are not
     read.  Without rows to learn from every decision is even.
     """
-    if not 1 <= depth <= 5:
-        raise ValueError("depth must be from 1 to 5 bytes")
+    if not SUFFIX < depth <= 5:
+        raise ValueError("depth must be from 3 to 5 bytes")
     path = f"{new_work_dir(docs.sparkSession, 'language-model')}/texts"
     (docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.coalesce(learn, F.lit(False)).alias("learned"),
                  F.col(text).cast("string").cast("binary").alias("text")).write.option("compression", "zstd").parquet(path))
