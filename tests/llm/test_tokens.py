@@ -77,3 +77,19 @@ def test_empty_table_gives_no_shards(spark, tmp_path):
 def test_perfect_hash_is_minimal():
     keys = np.random.default_rng(3).choice(10**12, 20_000, replace=False) - 5 * 10**11
     assert sorted(token_shards.PerfectHash.build(keys)(keys)) == list(range(len(keys)))
+
+
+def test_encoder_keeps_its_bound(library, monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"Wörd{i:x}-{i % 7}'s" for i in rng.integers(0, 10**6, 300)) for _ in range(60)] + TEXTS
+    monkeypatch.setattr(token_shards, "CACHE_BYTES", 1 << 20)
+    ids, counts = token_shards.LibraryEncoder(VOCABULARY), token_shards.LibraryEncoder(VOCABULARY, counts=True)
+    for text in texts:
+        want = library.encode(text or "", add_special_tokens=False).ids
+        assert next(ids.encode([text], 1)).tolist() == [*want, 1] and counts.count([text]) == [len(want)]
+        assert len(ids.known) * token_shards.ENTRY_BYTES < 2 << 20
+
+
+def test_slices_are_whole():
+    sizes = [0, 5 << 20, 1, 2 << 20, 3 << 20, 0]
+    assert [sizes[s] for s in token_shards.slices(sizes)] == [[0, 5 << 20], [1, 2 << 20], [3 << 20, 0]]

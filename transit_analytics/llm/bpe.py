@@ -54,6 +54,12 @@ def chunks(text: str) -> list[str]:
     return text.split()
 
 
+def word_pattern(spec: dict) -> regex.Pattern:
+    """Finds the words, and line feeds between them, of lower-cased text by a vocabulary's own rule."""
+    pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+    return regex.compile(pattern.replace(r"\s", r"\p{White_Space}") + r"|\n")
+
+
 def byte_alphabet() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -109,9 +115,8 @@ class WordBpe:
         self.names = {i: t for t, i in ids.items()} | {i: t for t, i in self.special.items()}
         self.name_length = np.zeros(max(self.names) + 1, np.int64)
         self.name_length[list(self.names)] = [len(t.encode()) for t in self.names.values()]
-        pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         marks = "|".join(map(regex.escape, self.special))
-        self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}") + r"|\n")
+        self.words = word_pattern(spec)
         self.cut = regex.compile(f"({marks})") if marks else None
         letters = byte_alphabet()
         self.inner = np.array([ids[c] for c in letters])  # the symbol of each byte inside a word

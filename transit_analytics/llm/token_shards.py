@@ -17,6 +17,7 @@ A shard is a header, four arrays and a line feed::
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import zlib
@@ -27,17 +28,23 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transit_analytics.functions.frames import cut_lineage
-from transit_analytics.llm.bpe import chunks, share_file
+from transit_analytics.llm.bpe import chunks, share_file, word_pattern
 
 MAGIC = b"TOKSHARD"
 HEADER = struct.Struct("<8sIIQQI4x")
 SHARD_BYTES = 32 << 20
-CACHE_CHUNKS = 600_000
+CACHE_BYTES = 128 << 20
+ENTRY_BYTES = 200  # of a known chunk or word, besides its letters
+SLICE_CHARACTERS = 4 << 20
+WORDS_AT_ONCE = 32
+# Goes to the library in one piece: marks of special tokens, and letters beyond those that every Unicode version knows alike.
+UNUSUAL = regex.compile(r"<\||[^\x00-\u024f]")
 LOAD = 2  # bits in an index level for each key that it receives
 
 
@@ -142,27 +149,64 @@ class Shard:
 
 
 class LibraryEncoder:
-    """The tokenizers library, asked once for each distinct chunk between white space."""
+    """The tokenizers library, asked once for each distinct word.
 
-    def __init__(self, path: str):
+    Keeps the ids of chunks between white space and of the words in them, or
+    with ``counts`` only how many there are, in about ``CACHE_BYTES``.
+    """
+
+    def __init__(self, path: str, counts: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
         from tokenizers import Tokenizer
 
-        self.library, self.known = Tokenizer.from_file(path), {}
+        self.library, self.counts = Tokenizer.from_file(path), counts
         self.library.no_truncation()
         self.library.no_padding()
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
+        self.split = word_pattern(json.loads(self.library.to_str())).findall
+        ids = self.library.get_vocab()
+        self.last = np.zeros(max(ids.values()) + 1, bool)
+        self.last[[i for token, i in ids.items() if token.endswith("</w>")]] = True
+        self.known, self.words, self.held = {}, {}, 0
+
+    def values(self, ids: np.ndarray, ends: np.ndarray) -> list:
+        """What is kept of several pieces' ids, given where each ends."""
+        starts = np.r_[0, ends[:-1]]
+        if self.counts:
+            return (ends - starts).tolist()
+        raw = ids.astype(f"<u{self.width}").tobytes()
+        return [*map(raw.__getitem__, map(slice, (starts * self.width).tolist(), (ends * self.width).tolist()))]
+
+    def ask(self, parts: list[str]) -> Iterator[tuple[str, object]]:
+        """The library's ids of each part."""
+        ids = [e.ids for e in self.library.encode_batch_fast(parts, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
+        return zip(parts, self.values(flat, np.cumsum([*map(len, ids)], dtype=np.int64)), strict=True)
+
+    def ask_words(self, words: list[str]) -> Iterator[tuple[str, object]]:
+        """The same for single words, many at a time; the last token of a word tells that it is the last."""
+        lines = [" ".join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
+        ids = [e.ids for e in self.library.encode_batch_fast(lines, add_special_tokens=False)]
+        flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
+        return zip(words, self.values(flat, np.flatnonzero(self.last[flat]) + 1), strict=True)
 
     def learn(self, parts: set[str]) -> None:
+        """Make sure that all these chunks are known; what was known before may be forgotten for them."""
+        if self.held > CACHE_BYTES:
+            self.known, self.words, self.held = {}, {}, 0
         new = [*parts.difference(self.known)]
-        if len(self.known) + len(new) > CACHE_CHUNKS:
-            self.known.clear()
-            new = [*parts]
-        found = self.library.encode_batch_fast(new, add_special_tokens=False)
-        ids = [e.ids for e in found]
-        ends = np.cumsum([0, *map(len, ids)]) * self.width
-        raw = np.fromiter(chain.from_iterable(ids), f"<u{self.width}", sum(map(len, ids))).tobytes()
-        self.known.update(zip(new, map(raw.__getitem__, map(slice, ends.tolist(), ends[1:].tolist())), strict=True))
+        odd = {c for c in new if UNUSUAL.search(c)}
+        self.known.update(self.ask([*odd]))
+        plain = [c for c in new if c not in odd] if odd else new
+        found = self.split("\n".join([*plain, ""]).lower())
+        before = len(self.words)
+        self.words.update(self.ask_words([*set(found).difference(self.words, "\n")]))
+        self.held += ENTRY_BYTES * (len(new) + len(self.words) - before) + sum(map(len, new))
+        values, start = [*map(self.words.get, found)], 0  # a line feed has none and ends its chunk
+        for c in plain:
+            end = values.index(None, start)
+            self.known[c] = values[start] if end == start + 1 else sum(values[start:end]) if self.counts else b"".join(values[start:end])
+            start = end + 1
 
     def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
         end = np.array([end_id], f"<u{self.width}").tobytes()
@@ -171,11 +215,28 @@ class LibraryEncoder:
         for parts in split:
             yield np.frombuffer(b"".join([*map(self.known.__getitem__, parts), end]), f"<u{self.width}")
 
+    def count(self, texts: list[str | None]) -> list[int]:
+        split = [chunks(t or "") for t in texts]
+        self.learn(set().union(*split))
+        return [sum(map(self.known.__getitem__, parts)) for parts in split]
+
 
 @lru_cache(maxsize=1)
-def encoder_from(name: str) -> LibraryEncoder:
+def encoder_from(name: str, counts: bool = False) -> LibraryEncoder:
     """One encoder for all tasks of a Python worker."""
-    return LibraryEncoder(SparkFiles.get(name))
+    return LibraryEncoder(SparkFiles.get(name), counts)
+
+
+def slices(sizes: list[int]) -> Iterator[slice]:
+    """Runs of texts of at most ``SLICE_CHARACTERS`` in all, or of one longer text."""
+    start, held = 0, 0
+    for k, size in enumerate(sizes):
+        if held and held + size > SLICE_CHARACTERS:
+            yield slice(start, k)
+            start, held = k, 0
+        held += size
+    if start < len(sizes):
+        yield slice(start, len(sizes))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -184,11 +245,10 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFr
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoder_from(name)
+        encoder = encoder_from(name, counts=True)
         for texts in batches:
-            sizes = []
-            for at in range(0, len(texts), 1000):
-                sizes += [len(ids) - 1 for ids in encoder.encode(texts.iloc[at : at + 1000].tolist(), 0)]
+            values = texts.tolist()
+            sizes = [n for part in slices([len(t or "") for t in values]) for n in encoder.count(values[part])]
             yield pd.Series(sizes, index=texts.index, dtype="int64")
 
     # Marked so that a later filter on the number does not make Spark count everything twice.
@@ -213,9 +273,9 @@ def write_token_shards(docs: DataFrame, path: str, vocabulary: str, end_id: int,
         order = TaskContext.get().partitionId() << 32
         keys, rows, held = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                for k, ids in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist(), end_id), strict=True):
+            every, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for part in slices([len(t or "") for t in texts]):
+                for k, ids in zip(every[part], encoder.encode(texts[part], end_id), strict=True):
                     if held * encoder.width >= shard_bytes and k != keys[-1]:
                         yield pa.RecordBatch.from_arrays([pa.array([Shard.pack(keys, rows, order, encoder.width)])], ["data"])
                         keys, rows, held, order = [], [], 0, order + 1
