@@ -26,10 +26,10 @@ def main(argv=None) -> None:
         export_jobs.transit_matrix_job(spark, args.tables, out_dir=args.out, run_date=args.run_date)
     elif args.job == "models":
         model_jobs.duration_model_comparison_job(
-            spark, args.tables, models_dir=f"{args.out}/models").write.mode("overwrite").csv(
+            spark, args.tables, models_dir=f"{args.out}/models").write.csv(
             f"{args.out}/duration_model_comparison", header=True)
     else:
-        jobs.assemble_trips_job(spark, args.tables).write.mode("overwrite").parquet(f"{args.out}/trips")
+        jobs.assemble_trips_job(spark, args.tables).write.parquet(f"{args.out}/trips")
     spark.stop()
 
 

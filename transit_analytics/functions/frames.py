@@ -10,6 +10,9 @@ from transit_analytics.session import checkpoint_root
 # Largest lookup, in rows, that is shipped whole to every executor.
 BROADCAST_MAX_ROWS = 1_000_000
 
+# Rows of an ordered table that one window of a range holds.
+RANGE_ROWS = 100_000
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` only when a count proves it small; otherwise leave the
@@ -48,6 +51,24 @@ def dense_number(df: DataFrame, order: list[Column], name: str = "id") -> DataFr
     )
 
 
+def with_neighbours(df: DataFrame, order: list[Column], before: int, after: int, rows: int = RANGE_ROWS) -> DataFrame:
+    """Cut the ordered rows into ranges of ``rows`` and lend each range its neighbours' nearest rows.
+
+    Adds ``range`` and ``own``, which is false for the last ``before`` rows of
+    the range ahead and the first ``after`` rows of the range behind.  Windows
+    within a range then see what they would see in the whole order.
+    """
+    if rows <= max(before, after):
+        raise ValueError("a range must be longer than what it borrows")
+    numbered = dense_number(df, order, "__at")
+    place, number = (F.col("__at") - 1) % rows, F.floor((F.col("__at") - 1) / rows).cast("long")
+    home = F.struct(number.alias("range"), F.lit(True).alias("own"))
+    lent = [F.when(place < after, F.struct((number - 1).alias("range"), F.lit(False).alias("own"))),
+            F.when(place >= rows - before, F.struct((number + 1).alias("range"), F.lit(False).alias("own")))]
+    copies = F.filter(F.array(home, *lent), lambda c: c.isNotNull())
+    return numbered.withColumn("__copy", F.explode(copies)).select(*df.columns, "__copy.range", "__copy.own")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage,
     so an iterative plan stays short and survives lost executors."""

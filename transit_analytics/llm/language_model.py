@@ -38,7 +38,7 @@ GRAMS_WEIGHED = 1 << 17
 SUFFIX = 2
 SLICE_GRAMS = 4_000_000  # of the table that a task holds at once
 DOCUMENTS_AT_ONCE = 4096
-COUNT_BITS = 20  # of a posting, beside 12 for the document
+COUNT_BITS = 4  # of a posting, beside 12 for the document
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -291,8 +291,8 @@ def postings(texts: DataFrame) -> DataFrame:
                     last = np.cumsum(parts) - 1
                     both, count = np.repeat(both, parts), np.full(int(parts.sum()), most)
                     count[last] = times - most * (parts - 1)
-                    packed = ((both % DOCUMENTS_AT_ONCE) << COUNT_BITS | count).astype("<u4")
-                    ends = np.searchsorted(both, np.arange(len(names) + 1) * DOCUMENTS_AT_ONCE) * 4
+                    packed = ((both % DOCUMENTS_AT_ONCE) << COUNT_BITS | count).astype("<u2")
+                    ends = np.searchsorted(both, np.arange(len(names) + 1) * DOCUMENTS_AT_ONCE) * 2
                     places = pa.BinaryArray.from_buffers(pa.binary(), len(names), [
                         None, pa.py_buffer(ends.astype("<i4")), pa.py_buffer(packed)])
                     yield pa.RecordBatch.from_arrays(
@@ -306,8 +306,8 @@ def score_words(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = batch.column(1)
-            packed = np.frombuffer(b"".join(places.to_pylist()), "<u4").astype(np.int64)
-            owner = np.repeat(np.arange(len(places)), [len(p.as_buffer()) // 4 for p in places])
+            packed = np.frombuffer(b"".join(places.to_pylist()), "<u2").astype(np.int64)
+            owner = np.repeat(np.arange(len(places)), [len(p.as_buffer()) // 2 for p in places])
             times = packed & (1 << COUNT_BITS) - 1
             row, at = np.unique(batch.column(0).to_numpy()[owner] + (packed >> COUNT_BITS), return_inverse=True)
             weight = np.log10(batch.column(2).to_numpy() + 1.0)[owner]
@@ -335,15 +335,19 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
     """
     if not SUFFIX < depth <= 5:
         raise ValueError("depth must be from 3 to 5 bytes")
-    path = f"{new_work_dir(docs.sparkSession, 'language-model')}/texts"
-    (docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.coalesce(learn, F.lit(False)).alias("learned"),
-                 F.col(text).cast("string").cast("binary").alias("text")).write.option("compression", "zstd").parquet(path))
-    texts = docs.sparkSession.read.parquet(path)
+    folder = new_work_dir(docs.sparkSession, "language-model")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        return docs.sparkSession.read.parquet(f"{folder}/{name}")
+
+    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.coalesce(learn, F.lit(False)).alias("learned"),
+                 F.col(text).cast("string").cast("binary").alias("text")), "texts")
     learning = texts.where("learned")
-    vocabulary = cut_lineage(word_counts(learning))
+    vocabulary = stored(word_counts(learning), "words")
     size = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
     grams = gram_counts(learning, depth).unionByName(gram_counts(texts.where("not learned"), depth).withColumn("n", F.lit(0).cast("long")))
-    table = cut_lineage(context_tree(cut_lineage(grams.groupBy("gram").agg(F.sum("n").alias("n"))), depth))
+    table = stored(context_tree(grams.groupBy("gram").agg(F.sum("n").alias("n")), depth), "grams")
     scored = score_grams(texts, table, depth).join(score_words(texts, vocabulary), "row", "left")
     return texts.select("row", "key", "learned").join(scored, "row").select(
         F.col("key").alias(key), "learned", F.col("n_tokens").cast("long"), F.coalesce("known", F.lit(0)).cast("long").alias("n_known"),

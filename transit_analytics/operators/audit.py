@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_analytics import config
-from transit_analytics.functions.frames import bounded_broadcast
+from transit_analytics.functions.frames import bounded_broadcast, with_neighbours
 from transit_analytics.functions.names import canonical_name
 from transit_analytics.operators.trips import latest_event_per_status
 
@@ -67,14 +67,18 @@ def overlap_audit(trips: DataFrame) -> DataFrame:
     """Trips a transporter completed after acknowledging the next trip, with
     one trip before and two after each flagged one.
 
-    Trips are ordered per transporter by acknowledgement time, then request.
+    Trips are ordered per transporter by acknowledgement time, then request;
+    trips without a transporter form one group.  The trips of all transporters
+    are dealt to tasks by ranges of that order, and each range borrows the few
+    trips around it from its neighbours, so a busy transporter spreads over
+    many tasks.
     """
+    columns = ["transporter_id", "order_id", "from_dept", "to_dept", "acknowledged_at", "completed_at"]
     order = [F.col("acknowledged_at").asc_nulls_first(), F.col("order_id").asc(),
              F.col("from_dept").asc_nulls_first(), F.col("to_dept").asc_nulls_first()]
-    w = Window.partitionBy("transporter_id").orderBy(*order)
-    flagged = trips.select(
-        "transporter_id", "order_id", "from_dept", "to_dept", "acknowledged_at", "completed_at",
-    ).withColumn("next_acknowledged_at", F.lead("acknowledged_at").over(w))
+    ranged = with_neighbours(trips.select(*columns), [F.col("transporter_id").asc_nulls_first(), *order], before=2, after=2)
+    w = Window.partitionBy("range", "transporter_id").orderBy(*order)
+    flagged = ranged.withColumn("next_acknowledged_at", F.lead("acknowledged_at").over(w))
     flagged = flagged.withColumn(
         "flag",
         F.when(F.col("completed_at").isNotNull() & F.col("next_acknowledged_at").isNotNull(),
@@ -86,11 +90,10 @@ def overlap_audit(trips: DataFrame) -> DataFrame:
         "__next1": F.lead("flag", 1).over(w),
     })
     hit = F.lit(1)
-    return near.where(
+    return near.where("own").where(
         (F.col("flag") == hit) | (F.col("__prev1") == hit) | (F.col("__prev2") == hit)
         | (F.col("__next1") == hit)
-    ).select("transporter_id", "order_id", "from_dept", "to_dept", "acknowledged_at",
-             "completed_at", "next_acknowledged_at", "flag")
+    ).select(*columns, "next_acknowledged_at", "flag")
 
 
 def late_arrival_profile(events: DataFrame) -> DataFrame:

@@ -9,6 +9,10 @@ from transit_analytics import config
 from transit_analytics.functions.frames import bounded_broadcast
 from transit_analytics.functions.names import canonical_name
 
+# What the name-keyed trip assembly needs of an event.
+NAMED_TRIP_COLUMNS = ("transport_request_id", "transport_from_location", "transport_to_location", "assignment_status",
+                      "event_instant_local_dttm", "transporter_id")
+
 _TIMED_STATUSES = ("Acknowledged", "In Progress", "Completed")
 
 

@@ -57,10 +57,12 @@ def train_test_split(df: DataFrame, seed: int = config.SPLIT_SEED,
 def near_zero_variance(train: DataFrame, predictors=PREDICTORS, freq_cut: float = 95 / 5,
                        unique_cut: float = 10.0) -> DataFrame:
     """Frequency ratio and percent of distinct values per predictor, and whether
-    it is too close to constant to keep."""
+    it is too close to constant to keep.  Without training rows every predictor
+    has no values and is dropped."""
     long = train.select(*[F.col(p).cast("string").alias(p) for p in predictors]).unpivot(
         [], list(predictors), "predictor", "value")
-    n_rows = long.groupBy("predictor").agg(F.count(F.lit(1)).alias("rows"))
+    every = train.sparkSession.createDataFrame([(p,) for p in predictors], "predictor string")
+    n_rows = every.join(long.groupBy("predictor").agg(F.count(F.lit(1)).alias("rows")), "predictor", "left")
     counts = long.where(F.col("value").isNotNull()).groupBy("predictor", "value").agg(
         F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("predictor").orderBy(F.col("n").desc(), F.col("value"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from transit_analytics import config
 from transit_analytics.functions.frames import cut_lineage, dense_number
+from transit_analytics.session import new_work_dir
 
 FEATURES = "features"
 
@@ -111,9 +112,9 @@ def linear_model_summary_rows(model: LinearRegressionModel, train: DataFrame,
 
 @dataclass
 class TreeSettings:
-    """Regression-tree controls: at least 7 training rows per leaf, and a
-    split must reduce the squared error by ``complexity`` times the root
-    variance (per row of the node)."""
+    """Regression-tree controls: at least 7 training rows per leaf, and a split
+    stays only if what hangs on it saves ``complexity`` of the whole tree's
+    squared error per split."""
 
     min_rows_per_leaf: int = 7
     max_depth: int = 10
@@ -121,15 +122,62 @@ class TreeSettings:
     complexity: float = 0.01
 
 
+def squared_error(node) -> float:
+    """Total squared error of a stored node's training rows around their mean."""
+    count, total, squares = node["impurityStats"]
+    return max(0.0, squares - total * total / count)
+
+
+def prune(nodes: dict[int, dict], complexity: float) -> list[dict]:
+    """Cut stored nodes back from the leaves up and number them anew, parents first.
+
+    ``nodes`` are by id, with the root at 0.  The tree's depth bounds their number.
+    """
+    least = complexity * squared_error(nodes[0])
+
+    def cost(at: int) -> tuple[float, int]:
+        """Squared error of the leaves below and the number of splits left."""
+        node = nodes[at]
+        own = squared_error(node)
+        if node["leftChild"] < 0:
+            return own, 0
+        (left, a), (right, b) = cost(node["leftChild"]), cost(node["rightChild"])
+        if own - left - right < least * (a + b + 1):
+            node.update(leftChild=-1, rightChild=-1, gain=-1.0,
+                        split={"featureIndex": -1, "leftCategoriesOrThreshold": [], "numCategories": -1})
+            return own, 0
+        return left + right, a + b + 1
+
+    cost(0)
+    out = []
+
+    def keep(at: int) -> int:
+        node = dict(nodes[at], id=len(out))
+        out.append(node)
+        if node["leftChild"] >= 0:
+            node.update(leftChild=keep(nodes[at]["leftChild"]), rightChild=keep(nodes[at]["rightChild"]))
+        return node["id"]
+
+    keep(0)
+    return out
+
+
 def fit_regression_tree(train: DataFrame, predictors=config.MODEL_PREDICTORS, label: str = "duration",
                         settings: TreeSettings = TreeSettings()) -> DecisionTreeRegressionModel:
-    var = train.agg(F.var_pop(label).alias("v")).first()["v"] or 0.0
-    dt = DecisionTreeRegressor(featuresCol=FEATURES, labelCol=label, predictionCol="preds_rpart",
-                               impurity="variance", maxDepth=settings.max_depth,
-                               maxBins=settings.max_bins,
-                               minInstancesPerNode=settings.min_rows_per_leaf,
-                               minInfoGain=settings.complexity * var, seed=config.SPLIT_SEED)
-    return dt.fit(assemble(train, predictors))
+    """Grow a tree and prune it by total squared error."""
+    grown = DecisionTreeRegressor(featuresCol=FEATURES, labelCol=label, predictionCol="preds_rpart",
+                                  impurity="variance", maxDepth=settings.max_depth,
+                                  maxBins=settings.max_bins,
+                                  minInstancesPerNode=settings.min_rows_per_leaf,
+                                  seed=config.SPLIT_SEED).fit(assemble(train, predictors))
+    # The library has no way to change a fitted tree but through its stored form.
+    spark, folder = train.sparkSession, new_work_dir(train.sparkSession, "duration-tree")
+    grown.write().save(f"{folder}/grown")
+    stored = spark.read.parquet(f"{folder}/grown/data")
+    kept = prune({r["id"]: r.asDict(recursive=True) for r in stored.collect()}, settings.complexity)
+    spark.createDataFrame(kept, stored.schema).coalesce(1).write.parquet(f"{folder}/pruned/data")
+    spark.read.text(f"{folder}/grown/metadata").coalesce(1).write.text(f"{folder}/pruned/metadata")
+    return DecisionTreeRegressionModel.load(f"{folder}/pruned")
 
 
 def score_models(test: DataFrame, lm: LinearRegressionModel, tree: DecisionTreeRegressionModel,

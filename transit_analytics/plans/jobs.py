@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from transit_analytics import config
 from transit_analytics.operators import audit, enrich, estimates, graph, lookups, pairs, trips
 from transit_analytics.plans.pipelines import EventPipeline, MatrixPipeline, NamePipeline
+from transit_analytics.session import new_work_dir
 from transit_analytics.sources.extract import scan_region_period
 from transit_analytics.sources.tables import Tables
 
@@ -42,15 +43,20 @@ def scan_region_period_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_region_period(_tables(spark, base_dir).events)
 
 
-def location_lookup_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Location id to department and unit; logs repeated ids and unmapped departments."""
+def location_lookup_job(spark: SparkSession, base_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Location id to department and unit.
+
+    What is wrong with the dimension is written beside it, for whoever keeps
+    it: ``repeated_location_ids`` (location_id, n_rows) and
+    ``departments_without_unit`` (dept), as Parquet under ``report_dir`` or
+    else under a fresh folder of the shared checkpoint root, which is logged.
+    """
     t = _tables(spark, base_dir)
-    dup = lookups.duplicate_location_ids(t.locations).count()
-    missing = lookups.departments_missing_units(t.locations, t.dept_units).count()
-    if dup:
-        log.warning("%d location ids are listed more than once", dup)
-    if missing:
-        log.warning("%d departments are missing from the unit sheet", missing)
+    folder = report_dir or new_work_dir(spark, "location-reports")
+    lookups.duplicate_location_ids(t.locations).write.parquet(f"{folder}/repeated_location_ids")
+    lookups.departments_missing_units(t.locations, t.dept_units).write.parquet(
+        f"{folder}/departments_without_unit")
+    log.warning("repeated location ids and departments without a unit are listed under %s", folder)
     return lookups.location_lookup(t.locations, t.dept_units)
 
 

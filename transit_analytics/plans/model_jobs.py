@@ -99,10 +99,10 @@ class ModelPipeline:
     def save(self, folder: str) -> str:
         """Keep the fitted preparation and both models for replay on new trips."""
         self.tables.events.sparkSession.createDataFrame(
-            [(self.recipe.to_json(),)], "recipe string").coalesce(1).write.mode("overwrite").json(
+            [(self.recipe.to_json(),)], "recipe string").coalesce(1).write.json(
             f"{folder}/recipe")
-        self.linear_model.write().overwrite().save(f"{folder}/linear_model")
-        self.tree_model.write().overwrite().save(f"{folder}/tree_model")
+        self.linear_model.write().save(f"{folder}/linear_model")
+        self.tree_model.write().save(f"{folder}/tree_model")
         return folder
 
 

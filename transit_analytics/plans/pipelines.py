@@ -118,7 +118,9 @@ class NamePipeline:
 
     @cached_property
     def trips(self) -> DataFrame:
-        return trips.assemble_trips_by_name(self.clean)
+        """Trips need few columns and no repeated rows, so only those of clean events are joined and shuffled."""
+        events = enrich.filter_clean_events(self.tables.events).select(*enrich.NAMED_TRIP_COLUMNS)
+        return trips.assemble_trips_by_name(enrich.enrich_events_by_name(events, self.name_lookup, self.token))
 
     def matrix_pipeline(self, same_dept_value: float = config.SAME_DEPT_MINUTES_BY_NAME,
                         directed: bool = False) -> MatrixPipeline:
