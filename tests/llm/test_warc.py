@@ -58,3 +58,10 @@ def test_no_pages(spark, tmp_path):
     path = str(tmp_path / "warc")
     warc.write_warc(spark.createDataFrame([], "page_id long, url string, html string"), path, "2025-01-01T00:00:00Z")
     assert warc.read_warc(spark, path).count() == 0
+
+
+def test_records_of_all_versions(spark, tmp_path):
+    record = "WARC/{}\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:n:{}>\r\nContent-Length: 14\r\n\r\n\r\n\r\nWARC/1.1\r\n\r\n\r\n"
+    with open(tmp_path / "a.warc", "w", newline="") as f:  # every payload looks like the start of a record
+        f.write("".join(record.format(v, i) for i, v in enumerate(["1.1", "1.0", "1.1", "0.18", "1.1"])))
+    assert sorted((r.record_id, r.payload_bytes) for r in warc.read_warc(spark, str(tmp_path)).collect()) == [(f"<urn:n:{i}>", 14) for i in range(5)]

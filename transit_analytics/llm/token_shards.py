@@ -309,9 +309,13 @@ def read_token_shards(spark: SparkSession, path: str, key: str = "doc_id", check
         for batch in batches:
             for data in batch.column(0):
                 shard = Shard(data.as_py())
+                found = shard.find(shard.keys)
+                # A lookup finds a key's first row; its further rows, and those without a key, are taken by place.
+                again = ~shard.valid | np.r_[False, (shard.keys[1:] == shard.keys[:-1]) & shard.valid[:-1]]
+                found[again] = np.flatnonzero(again)
                 for at in range(0, len(shard.keys), 5000):
                     rows = range(at, min(at + 5000, len(shard.keys)))
-                    raw = [shard.document(r).astype("<u4").tobytes() for r in rows]
+                    raw = [shard.document(r).astype("<u4").tobytes() for r in found[at : rows.stop].tolist()]
                     cut = slice(rows.start, rows.stop)
                     yield pa.RecordBatch.from_arrays([
                         pa.array(shard.keys[cut], mask=~shard.valid[cut]),

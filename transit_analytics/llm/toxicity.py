@@ -72,8 +72,15 @@ def learn_lexicon(words: DataFrame) -> list[dict[str, float]]:
     columns = [F.count(F.when((F.col("part") == p) & (F.col("label") == y), 1)).alias(f"{y}_{p}")
                for y in (0, 1) for p in range(PARTS)]
     toxic = sum((F.col(f"1_{p}") for p in range(PARTS)), F.lit(0))
-    counts = (words.where("word != ''").groupBy("word").agg(*columns).where(toxic >= LEAST_DOCUMENTS)
-              .orderBy(toxic.desc(), "word").limit(20 * LEXICON_WORDS).toPandas())
+    # A word that is common enough in toxic documents for any part is so at least once here.
+    likely = F.lit(False)
+    for left_out in range(PARTS + 1):
+        used = [p for p in range(PARTS) if p != left_out]
+        bad, good = (sum((F.col(f"{y}_{p}") for p in used), F.lit(0)) for y in (1, 0))
+        n_bad, n_good = (sum(sizes.get((p, y), 0) for p in used) for y in (1, 0))
+        likely |= (bad + 0.5) / (n_bad + 1) >= 0.99 * LEAST_ODDS * (good + 0.5) / (n_good + 1)
+    counts = (words.where("word != ''").groupBy("word").agg(*columns).where((toxic >= LEAST_DOCUMENTS) & likely)
+              .orderBy(toxic.desc(), "word").toPandas())
     out = []
     for left_out in range(PARTS + 1):
         used = [p for p in range(PARTS) if p != left_out]

@@ -23,7 +23,8 @@ from transit_analytics.functions.frames import bounded_broadcast, cut_lineage
 
 END = "\r\n\r\n"
 MARK = "WARC/1.0\r\n"
-BORDER = (END + MARK).encode()
+BORDER = (END + "WARC/").encode()  # of records of any version
+VERSION = re.compile(rb"(WARC/)?\d+\.\d+\r\n")  # a file's first record still has the whole mark
 LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)[ \t]*\r\n", re.I)
 BATCH_BYTES = 8 << 20
 RECORD = ("file string, at long, record_type string, record_id string, target_uri string, refers_to string, "
@@ -78,7 +79,7 @@ def write_warc(pages: DataFrame, path: str, date: str, key: str = "page_id", url
 def extent(piece: bytes) -> tuple[int, int] | None:
     """The lengths of a record's header and block, if the piece starts with a header."""
     end = piece.find(b"\r\n\r\n")
-    found = LENGTH.search(piece, 0, end + 2) if end >= 0 else None
+    found = LENGTH.search(piece, 0, end + 2) if end >= 0 and VERSION.match(piece) else None
     return (end + 4, int(found[1])) if found else None
 
 
