@@ -17,30 +17,45 @@ from transit_analytics.llm.simhash import near_duplicates
 from transit_analytics.session import new_work_dir
 
 
+def aside(docs: DataFrame) -> DataFrame:
+    """Texts to score, with the whole row in one column, so that no name of a document's column clashes with a score."""
+    return docs.select(F.struct("*").alias("document"), "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    scored = quality.score_quality(docs, quality.fit_quality(docs, table(spark, sf_dir, "labels")))
-    return scored.where(F.col("quality_score") >= quality.THRESHOLD).select(*docs.columns)
+    """Drop documents that the quality classifier rejects.
+
+    Null and empty texts are scored like any other; repeated rows fare alike.
+    """
+    scored = quality.score_quality(aside(docs), quality.fit_quality(docs, table(spark, sf_dir, "labels")))
+    return scored.where(F.col("quality_score") >= quality.THRESHOLD).select("document.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are probably toxic."""
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels")))
-    return scored.where(F.col("toxicity_score") < toxicity.THRESHOLD).select(*docs.columns)
+    """Drop documents that are probably toxic.
+
+    Null and empty texts are scored like any other; repeated rows fare alike.
+    """
+    scored = toxicity.score_toxicity(aside(docs), toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels")))
+    return scored.where(F.col("toxicity_score") < toxicity.THRESHOLD).select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-equal texts.
+    """Keep one row of each group of near-equal texts: that with the smallest doc_id.
 
-    Rows that repeat a doc_id stand or fall together; rows without one stay.
+    Rows without a doc_id come last, and of rows that repeat one the first in
+    the table stays.  ``docs`` is read twice and must give its rows in the same
+    order, as a written table does.
     """
-    groups = near_duplicates(docs)
-    others = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    numbered = docs.withColumn("__row", F.monotonically_increasing_id())
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")
+    groups = near_duplicates(numbered.select(place.alias("place"), "text"), key="place")
+    others = groups.where("place != component_id").select("place.__row")
+    return numbered.join(others, "__row", "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences; null and empty texts take the room of an end token."""
     return pack_documents(with_lengths(docs))
 
 

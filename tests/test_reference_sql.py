@@ -82,6 +82,8 @@ CASES = [
      ["transport_request_id", "n_transporters", "completed_by"]),
     ("late_arrival_profile", jobs.late_arrival_profile_job, R.LATE_ARRIVAL_PROFILE_SQL,
      ["lag_days", "n_rows", "n_requests"]),
+    ("delay_costs", jobs.delay_costs_job, R.DELAY_COSTS_SQL,
+     ["from_dept", "delay_reason", "n_trips", "n_compared", "extra_minutes"]),
     ("overlap_audit", jobs.overlap_audit_job, R.OVERLAP_AUDIT_SQL,
      ["transporter_id", "order_id", "from_dept", "to_dept", "acknowledged_at", "completed_at",
       "next_acknowledged_at", "flag"]),

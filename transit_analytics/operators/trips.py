@@ -50,6 +50,11 @@ def pivot_status_times(latest: DataFrame, keys, statuses=config.STATUSES,
         *status_time_columns(statuses, status_col, time_col, suffix))
 
 
+def trip_keys(df: DataFrame) -> list[str]:
+    """The columns on which all rows of a trip agree."""
+    return [c for c in df.columns if c not in _NON_KEY_COLUMNS]
+
+
 def _interrupted(drop_when: str):
     cols = [F.col(config.STATUS_COLUMNS[s] + "_at").isNotNull() for s in config.INTERRUPTION_STATUSES]
     if drop_when == "all":
@@ -72,8 +77,7 @@ def assemble_trips(filtered: DataFrame, key: str = "all", drop_when: str = "all"
     """
     latest = latest_event_per_status(filtered)
     if key == "all":
-        keys = [c for c in latest.columns if c not in _NON_KEY_COLUMNS]
-        wide = pivot_status_times(latest, keys, suffix="_at")
+        wide = pivot_status_times(latest, trip_keys(latest), suffix="_at")
     elif key == "request":
         wide = latest.groupBy("order_id", "from_dept", "to_dept").agg(
             F.max(F.when(F.col("assignment_status") == F.lit("Completed"), F.col("transporter_id")))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_analytics import config
-from transit_analytics.operators import audit, enrich, estimates, graph, lookups, pairs, trips
+from transit_analytics.functions.frames import cut_lineage
+from transit_analytics.operators import audit, estimates, graph, lookups, outcomes, pairs, trips
 from transit_analytics.plans.pipelines import EventPipeline, MatrixPipeline, NamePipeline
 from transit_analytics.session import new_work_dir
 from transit_analytics.sources.extract import scan_region_period
@@ -145,6 +146,19 @@ def trip_calendar_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return trips.trip_calendar_features(_events(spark, base_dir).trips())
 
 
+def request_outcomes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every request became a trip and, if not, which rule dropped it."""
+    ev = _events(spark, base_dir)
+    return outcomes.request_outcomes(ev.enriched, ev.mapped, ev.trips(), ev.trips(key="request"))
+
+
+def delay_costs_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes that each delay reason costs at each department, against undelayed trips."""
+    ev = _events(spark, base_dir)
+    delays = scan_region_period(ev.tables.events, columns=("transport_request_id", "transport_delay_reason"))
+    return outcomes.delay_costs(cut_lineage(ev.trips()), delays)
+
+
 # ---- pair statistics -------------------------------------------------------------
 
 def pair_duration_stats_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -358,3 +358,14 @@ g AS (
                from_dept ASC NULLS FIRST, to_dept ASC NULLS FIRST))
 SELECT transporter_id, order_id, from_dept, to_dept, acknowledged_at, completed_at, next_acknowledged_at, flag
 FROM g WHERE flag = 1 OR p1 = 1 OR p2 = 1 OR n1 = 1"""
+
+DELAY_COSTS_SQL = f"""
+WITH trips AS ({ASSEMBLE_TRIPS_SQL}),
+reasons AS (SELECT DISTINCT transport_request_id AS order_id, transport_delay_reason AS delay_reason
+            FROM transport_events WHERE transport_delay_reason IS NOT NULL AND region_name = 'Larkspur Health Region'
+              AND transport_date >= TIMESTAMP '2024-03-01' AND transport_date < TIMESTAMP '2025-03-01'),
+usual AS (SELECT from_dept, to_dept, avg(duration) AS m FROM trips WHERE order_id NOT IN (SELECT order_id FROM reasons)
+          GROUP BY ALL HAVING count(*) >= 5)
+SELECT from_dept, delay_reason, count(*) AS n_trips, count(m) AS n_compared, sum(duration - m) AS extra_minutes
+FROM trips JOIN reasons USING (order_id) LEFT JOIN usual USING (from_dept, to_dept) GROUP BY from_dept, delay_reason
+"""
