@@ -83,11 +83,12 @@ def test_encoder_keeps_its_bound(library, monkeypatch):
     rng = np.random.default_rng(2)
     texts = [" ".join(f"Wörd{i:x}-{i % 7}'s" for i in rng.integers(0, 10**6, 300)) for _ in range(60)] + TEXTS
     monkeypatch.setattr(token_shards, "CACHE_BYTES", 1 << 20)
+    monkeypatch.setattr(token_shards, "COUNT_CACHE_BYTES", 1 << 20)
     ids, counts = token_shards.LibraryEncoder(VOCABULARY), token_shards.LibraryEncoder(VOCABULARY, counts=True)
     for text in texts:
         want = library.encode(text or "", add_special_tokens=False).ids
         assert next(ids.encode([text], 1)).tolist() == [*want, 1] and counts.count([text]) == [len(want)]
-        assert len(ids.known) * token_shards.ENTRY_BYTES < 2 << 20
+        assert max(len(ids.known), len(counts.known)) * token_shards.ENTRY_BYTES < 2 << 20
 
 
 def test_slices_are_whole():

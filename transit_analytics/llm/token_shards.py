@@ -40,6 +40,7 @@ MAGIC = b"TOKSHARD"
 HEADER = struct.Struct("<8sIIQQI4x")
 SHARD_BYTES = 32 << 20
 CACHE_BYTES = 128 << 20
+COUNT_CACHE_BYTES = 40 << 20  # where only numbers of tokens are wanted, beside other work in the same workers
 ENTRY_BYTES = 200  # of a known chunk or word, besides its letters
 SLICE_CHARACTERS = 4 << 20
 WORDS_AT_ONCE = 32
@@ -151,8 +152,9 @@ class Shard:
 class LibraryEncoder:
     """The tokenizers library, asked once for each distinct word.
 
-    Keeps the ids of chunks between white space and of the words in them, or
-    with ``counts`` only how many there are, in about ``CACHE_BYTES``.
+    Keeps the ids of chunks between white space and of the words in them, or with
+    ``counts`` only how many there are, in about ``CACHE_BYTES`` or
+    ``COUNT_CACHE_BYTES``.
     """
 
     def __init__(self, path: str, counts: bool = False):
@@ -192,7 +194,7 @@ class LibraryEncoder:
 
     def learn(self, parts: set[str]) -> None:
         """Make sure that all these chunks are known; what was known before may be forgotten for them."""
-        if self.held > CACHE_BYTES:
+        if self.held > (COUNT_CACHE_BYTES if self.counts else CACHE_BYTES):
             self.known, self.words, self.held = {}, {}, 0
         new = [*parts.difference(self.known)]
         odd = {c for c in new if UNUSUAL.search(c)}
