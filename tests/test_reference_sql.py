@@ -84,6 +84,10 @@ CASES = [
      ["lag_days", "n_rows", "n_requests"]),
     ("delay_costs", jobs.delay_costs_job, R.DELAY_COSTS_SQL,
      ["from_dept", "delay_reason", "n_trips", "n_compared", "extra_minutes"]),
+    ("transporter_daily_load", jobs.transporter_daily_load_job, R.TRANSPORTER_DAILY_LOAD_SQL,
+     ["transporter_id", "day", "n_trips", "busy_minutes"]),
+    ("hourly_supply_demand", jobs.hourly_supply_demand_job, R.HOURLY_SUPPLY_DEMAND_SQL,
+     ["hour", "requests", "waiting_minutes", "transporters", "busy_minutes"]),
     ("overlap_audit", jobs.overlap_audit_job, R.OVERLAP_AUDIT_SQL,
      ["transporter_id", "order_id", "from_dept", "to_dept", "acknowledged_at", "completed_at",
       "next_acknowledged_at", "flag"]),

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from transit_analytics import config
 from transit_analytics.functions.frames import cut_lineage
-from transit_analytics.operators import audit, estimates, graph, lookups, outcomes, pairs, trips
+from transit_analytics.operators import audit, estimates, graph, lookups, outcomes, pairs, supply, trips
+from transit_analytics.plans.backtest import matrix_backtest
 from transit_analytics.plans.pipelines import EventPipeline, MatrixPipeline, NamePipeline
 from transit_analytics.session import new_work_dir
 from transit_analytics.sources.extract import scan_region_period
@@ -240,6 +241,24 @@ def fallback_mape_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return estimates.fallback_mape(mp.paths, mp.stats)
 
 
+def matrix_backtest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each month's trips were from estimates built before that month."""
+    return matrix_backtest(_events(spark, base_dir).trips())
+
+
+# ---- supply and demand -------------------------------------------------------------
+
+def transporter_daily_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips and busy minutes per transporter and day, the supply side of matching."""
+    return supply.transporter_daily_load(_events(spark, base_dir).trips())
+
+
+def hourly_supply_demand_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, waiting time and busy transporters for every hour of the period."""
+    ev = _events(spark, base_dir)
+    return supply.hourly_supply_demand(ev.extract, ev.trips(), ev.start, ev.end)
+
+
 # ---- diagnostics -------------------------------------------------------------------
 
 def unmatched_location_report_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -369,3 +369,38 @@ usual AS (SELECT from_dept, to_dept, avg(duration) AS m FROM trips WHERE order_i
 SELECT from_dept, delay_reason, count(*) AS n_trips, count(m) AS n_compared, sum(duration - m) AS extra_minutes
 FROM trips JOIN reasons USING (order_id) LEFT JOIN usual USING (from_dept, to_dept) GROUP BY from_dept, delay_reason
 """
+
+# Disjoint spells of each transporter: a trip that begins after all earlier ones ended opens a new one.
+_SPELLS_CTE = f"""trips AS ({ASSEMBLE_TRIPS_SQL}),
+marked AS (SELECT *, coalesce(acknowledged_at > max(completed_at) OVER (PARTITION BY transporter_id
+             ORDER BY acknowledged_at, completed_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS opens
+           FROM trips WHERE transporter_id IS NOT NULL),
+numbered AS (SELECT *, sum(opens::int) OVER (PARTITION BY transporter_id ORDER BY acknowledged_at, completed_at
+               ROWS UNBOUNDED PRECEDING) AS spell FROM marked),
+spells AS (SELECT transporter_id, min(acknowledged_at) AS b, max(completed_at) AS e FROM numbered
+           GROUP BY transporter_id, spell)"""
+
+TRANSPORTER_DAILY_LOAD_SQL = f"""WITH {_SPELLS_CTE},
+days AS (SELECT transporter_id, b, e, unnest(generate_series(date_trunc('day', b)::TIMESTAMP, e, INTERVAL 1 DAY)) AS d
+         FROM spells),
+busy AS (SELECT transporter_id, d::DATE AS day,
+           sum(date_diff('microsecond', greatest(b, d), least(e, d + INTERVAL 1 DAY))) / 60e6 AS busy_minutes
+         FROM days WHERE d < e GROUP BY ALL),
+started AS (SELECT transporter_id, acknowledged_at::DATE AS day, count(*) AS n FROM trips GROUP BY ALL)
+SELECT transporter_id, day, coalesce(n, 0) AS n_trips, busy_minutes
+FROM busy LEFT JOIN started USING (transporter_id, day)"""
+
+HOURLY_SUPPLY_DEMAND_SQL = f"""WITH {_SPELLS_CTE}, ext AS ({SCAN_REGION_PERIOD_SQL}),
+hours AS (SELECT unnest(generate_series(TIMESTAMP '2024-03-01', TIMESTAMP '2025-02-28 23:00:00', INTERVAL 1 HOUR)) AS h),
+req AS (SELECT max(event_instant_local_dttm) FILTER (assignment_status = 'Pending') AS b,
+               max(event_instant_local_dttm) FILTER (assignment_status = 'Acknowledged') AS e
+        FROM ext GROUP BY transport_request_id),
+asked AS (SELECT date_trunc('hour', b)::TIMESTAMP AS h, count(*) AS n FROM req GROUP BY ALL),
+waits AS (SELECT h, sum(date_diff('microsecond', greatest(b, h), least(e, h + INTERVAL 1 HOUR))) / 60e6 AS m
+          FROM hours JOIN req ON b < h + INTERVAL 1 HOUR AND e > h AND b < e GROUP BY h),
+busy AS (SELECT h, count(DISTINCT transporter_id) AS n,
+           sum(date_diff('microsecond', greatest(b, h), least(e, h + INTERVAL 1 HOUR))) / 60e6 AS m
+         FROM hours JOIN spells ON b < h + INTERVAL 1 HOUR AND e > h GROUP BY h)
+SELECT h AS hour, coalesce(asked.n, 0) AS requests, coalesce(waits.m, 0) AS waiting_minutes,
+       coalesce(busy.n, 0) AS transporters, coalesce(busy.m, 0) AS busy_minutes
+FROM hours LEFT JOIN asked USING (h) LEFT JOIN waits USING (h) LEFT JOIN busy USING (h)"""
