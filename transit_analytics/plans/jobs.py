@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from transit_analytics import config
 from transit_analytics.functions.frames import cut_lineage
 from transit_analytics.operators import audit, estimates, graph, lookups, outcomes, pairs, supply, trips
+from transit_analytics.plans.approach import approach_time_matrix, approaches, trip_starts
 from transit_analytics.plans.backtest import matrix_backtest
 from transit_analytics.plans.pipelines import EventPipeline, MatrixPipeline, NamePipeline
 from transit_analytics.session import new_work_dir
@@ -259,6 +260,14 @@ def hourly_supply_demand_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return supply.hourly_supply_demand(ev.extract, ev.trips(), ev.start, ev.end)
 
 
+def approach_time_matrix_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Minutes a free transporter takes from where it is to the next pick-up."""
+    ev = _events(spark, base_dir)
+    done = cut_lineage(ev.trips())
+    matrix = MatrixPipeline(done, ev.tables.dept_units, ev.rules).matrix
+    return approach_time_matrix(approaches(trip_starts(done, matrix)))
+
+
 # ---- diagnostics -------------------------------------------------------------------
 
 def unmatched_location_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
