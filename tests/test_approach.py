@@ -1,10 +1,11 @@
 """Approach times on made-up trips, and their laws on whole tables."""
 
-from pyspark.sql import functions as F
+import os
 
 from transit_analytics.plans import approach, jobs
 
 from .builders import at
+from .conftest import data_root
 
 TRIPS = ("order_id long, from_dept long, to_dept long, transporter_id long, assigned_at timestamp_ntz, "
          "acknowledged_at timestamp_ntz, in_progress_at timestamp_ntz, completed_at timestamp_ntz")
@@ -33,8 +34,11 @@ def test_matrix_falls_back_to_paths(spark):
         (2, 3): (5, 6.0), (3, 1): (0, 10.0), (3, 2): (0, 6.0), (3, 3): (0, 0.0)}
 
 
-def test_opposite_unobserved_pairs_are_equal(spark, sf0001):
-    got = jobs.approach_time_matrix_job(spark, sf0001).where(F.col("n_approaches") < 5)
-    back = got.select(F.col("start_dept").alias("pickup_dept"), F.col("pickup_dept").alias("start_dept"),
-                      F.col("approach_minutes").alias("back"))
-    assert got.join(back, ["start_dept", "pickup_dept"]).where(~F.col("back").eqNullSafe(F.col("approach_minutes"))).count() == 0
+def test_opposite_unobserved_pairs_are_equal(spark):
+    """On the largest tables; smaller ones have no pair with enough approaches."""
+    matrix = jobs.approach_time_matrix_job(spark, os.path.join(data_root(), "sf0.1")).collect()
+    found = {(r.start_dept, r.pickup_dept): r for r in matrix}
+    assert found and len(found) == len(matrix)
+    guessed = [r for pair, r in found.items() if max(r.n_approaches, found[pair[::-1]].n_approaches) < 5]
+    assert any(r.approach_minutes for r in guessed)
+    assert all(r.approach_minutes == found[r.pickup_dept, r.start_dept].approach_minutes for r in guessed)
