@@ -8,7 +8,7 @@ import pytest
 from transit_analytics.operators.estimates import fallback_mape
 from transit_analytics.operators.features import FeatureRecipe, pool_rare_levels_table
 from transit_analytics.plans.ingest import read_validated, validate, write_validated
-from transit_analytics.sources.sinks import read_dated_csv_text, write_dated_csv
+from transit_analytics.sources.sinks import open_partitions, read_dated_csv_text, write_dated_csv
 from transit_analytics.sources.tables import EVENT_SCHEMA
 from transit_analytics.streaming.events import run_trip_assembly, stream_trips
 
@@ -64,3 +64,11 @@ def test_ingest_without_accepted_rows(spark, tmp_path):
     none = validate(spark.createDataFrame([], EVENT_SCHEMA))
     write_validated(none, str(tmp_path / "events"), str(tmp_path / "quarantine"), mode="overwrite")
     assert read_validated(spark, str(tmp_path / "events"), str(tmp_path / "quarantine")).count() == 0
+
+
+def test_partitions_are_written_open_and_the_setting_is_restored(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with open_partitions(spark, 5):
+        assert spark.conf.get(setting) == "5"
+    assert spark.conf.get(setting) == before

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transit_analytics import config
 from transit_analytics.session import new_work_dir
+from transit_analytics.sources.sinks import open_partitions
 from transit_analytics.sources.tables import EVENT_SCHEMA
 
 
@@ -38,7 +39,8 @@ def write_validated(validated: DataFrame, table_dir: str, quarantine_dir: str,
     date; rejected rows keep their reason in the quarantine table."""
     good = validated.where("accepted").drop("accepted", "reject_reason").withColumn(
         "transport_month", F.date_format("transport_date", "yyyy-MM"))
-    good.write.mode(mode).partitionBy("transport_month").parquet(table_dir)
+    with open_partitions(validated.sparkSession):
+        good.write.mode(mode).partitionBy("transport_month").parquet(table_dir)
     validated.where(~F.col("accepted")).drop("accepted").write.mode(mode).parquet(quarantine_dir)
 
 
