@@ -11,7 +11,7 @@ def below_the_shuffle(df) -> str:
 
 
 def test_rows_are_not_grouped_or_ranked_where_they_are_read(spark, sf0001):
-    for job in (jobs.distinct_event_rows_job,):
+    for job in (jobs.distinct_event_rows_job, jobs.latest_event_per_status_job):
         plan = below_the_shuffle(job(spark, sf0001))
         assert "Scan" in plan and "Aggregate" not in plan and "WindowGroupLimit" not in plan
 
