@@ -27,6 +27,7 @@ from transit_analytics.llm.samples import fold, labelled_sample
 TRAINING_DOCUMENTS = 12_000
 FOLDS, HELD_OUT_FOLD = 4, 2
 THRESHOLD = 0.3
+TEXTS_AT_ONCE = 100  # whose distinct words a task holds
 PARTS = 3  # parts of the training sample; each is measured with a lexicon learned from the others
 LEAST_DOCUMENTS = 3  # toxic documents in which a word must occur to count
 LEAST_ODDS = 8.0  # and how much more often than in others
@@ -113,16 +114,20 @@ def measured(docs: DataFrame, lexicons: list[dict[str, float]], part: str | None
     return docs.withColumn("features", features("text", F.col(part) if part else F.lit(len(lexicons) - 1)))
 
 
+def distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """A row (part, label, word) for each distinct word of a text, and one with '' to count the texts."""
+    for frame in frames:
+        for at in range(0, len(frame), TEXTS_AT_ONCE):
+            some = frame.iloc[at : at + TEXTS_AT_ONCE]
+            found = [[*{*WORD.findall(t.lower())}, ""] for t in some["text"]]
+            yield some[["part", "label"]].assign(word=found).explode("word")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """Train on at most ``rows`` labelled documents outside the held-out fold."""
     chosen = labelled_sample(docs, labels, "toxic", fold(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD, rows)
     sample = cut_lineage(chosen.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int")))
 
-    def distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = [[*{*WORD.findall(t.lower())}, ""] for t in frame["text"]]  # '' counts the documents
-            yield frame[["part", "label"]].assign(word=found).explode("word")
-
     lexicons = learn_lexicon(sample.mapInPandas(distinct_words, "part int, label int, word string"))
     train = cut_lineage(measured(sample, lexicons, "part").select("part", F.col("label").cast("double").alias("label"),
                                                                    array_to_vector("features").alias("features")).coalesce(4))
