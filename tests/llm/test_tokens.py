@@ -30,6 +30,11 @@ def codec():
         return bpe.WordBpe(f.read())
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    return token_shards.LibraryEncoder(VOCABULARY), token_shards.LibraryEncoder(VOCABULARY, counts=True)
+
+
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(st.sampled_from("abcdefghilnorstTHE '.,<>/w|09éßΣ\ń"), max_size=80))
 def test_encoding_equals_the_library(codec, library, text):
@@ -91,6 +96,22 @@ def test_encoder_keeps_its_bound(library, monkeypatch):
         assert max(len(ids.known), len(counts.known)) * token_shards.ENTRY_BYTES < 2 << 20
 
 
+@settings(max_examples=300, deadline=None)
+@given(texts=st.lists(st.text(st.sampled_from("abelstvSTEİȺΣßé\u0301中'’.,!<|>²½09 \n\t\x0b\x1c\x85\xa0"), max_size=60), min_size=1, max_size=4))
+def test_encoder_equals_the_library(library, encoders, texts):
+    ids, counts = encoders
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [x.tolist() for x in ids.encode(texts, 1)] == [[*w, 1] for w in want]
+    assert counts.count(texts) == [*map(len, want)]
+
+
+def test_encoder_keeps_a_word_once():
+    """However many marks stand beside it in the texts."""
+    encoder = token_shards.LibraryEncoder(VOCABULARY, counts=True)
+    encoder.count(["report report, (Report) report? 'report' report; report: <report>"])
+    assert sum("report" in word for word in encoder.known) == 1
+
+
 def test_slices_are_whole():
     sizes = [0, 5 << 20, 1, 2 << 20, 3 << 20, 0]
     assert [sizes[s] for s in token_shards.slices(sizes)] == [[0, 5 << 20], [1, 2 << 20], [3 << 20, 0]]

@@ -54,10 +54,14 @@ def chunks(text: str) -> list[str]:
     return text.split()
 
 
+def split_rule(spec: dict) -> str:
+    """The regular expression by which a vocabulary finds the words of lower-cased text."""
+    return next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
+
+
 def word_pattern(spec: dict) -> regex.Pattern:
     """Finds the words, and line feeds between them, of lower-cased text by a vocabulary's own rule."""
-    pattern = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-    return regex.compile(pattern.replace(r"\s", r"\p{White_Space}") + r"|\n")
+    return regex.compile(split_rule(spec).replace(r"\s", r"\p{White_Space}") + r"|\n")
 
 
 def byte_alphabet() -> list[str]:

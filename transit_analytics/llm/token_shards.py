@@ -23,29 +23,34 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise, repeat
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transit_analytics.functions.frames import cut_lineage
-from transit_analytics.llm.bpe import chunks, share_file, word_pattern
+from transit_analytics.llm.bpe import ragged, share_file, split_rule
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 MAGIC = b"TOKSHARD"
 HEADER = struct.Struct("<8sIIQQI4x")
 SHARD_BYTES = 32 << 20
-CACHE_BYTES = 128 << 20
+CACHE_BYTES = 80 << 20
 COUNT_CACHE_BYTES = 40 << 20  # where only numbers of tokens are wanted, beside other work in the same workers
-ENTRY_BYTES = 200  # of a known chunk or word, besides its letters
+ENTRY_BYTES = 200  # of a known word
 SLICE_CHARACTERS = 4 << 20
 WORDS_AT_ONCE = 32
-# Goes to the library in one piece: marks of special tokens, and letters beyond those that every Unicode version knows alike.
-UNUSUAL = regex.compile(r"<\||[^\x00-\u024f]")
+# Goes to the library in one piece: marks of special tokens, white space beyond ASCII, the one letter here whose small
+# form is two characters, and letters beyond those that every Unicode version knows alike.
+UNUSUAL = r"<\||[^\x{00}-\x{84}\x{86}-\x{9f}\x{a1}-\x{12f}\x{131}-\x{24f}]"
 LOAD = 2  # bits in an index level for each key that it receives
 
 
@@ -152,75 +157,97 @@ class Shard:
 class LibraryEncoder:
     """The tokenizers library, asked once for each distinct word.
 
-    Keeps the ids of chunks between white space and of the words in them, or with
-    ``counts`` only how many there are, in about ``CACHE_BYTES`` or
-    ``COUNT_CACHE_BYTES``.
+    Texts are cut into chunks between white space, distinct chunks into words, and
+    distinct words are looked up, each step over many texts at once in Arrow.
+    Keeps the ids of words, or with ``counts`` only how many there are, in about
+    ``CACHE_BYTES`` or ``COUNT_CACHE_BYTES``.
     """
 
     def __init__(self, path: str, counts: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.library, self.counts = Tokenizer.from_file(path), counts
         self.library.no_truncation()
         self.library.no_padding()
         self.width = 2 if self.library.get_vocab_size() <= 1 << 16 else 4
-        self.split = word_pattern(json.loads(self.library.to_str())).findall
+        self.rule = split_rule(json.loads(self.library.to_str()))
+        # For words that are already in lower case and cut by the vocabulary's rule.
+        self.of_words = Tokenizer.from_file(path)
+        self.of_words.no_truncation()
+        self.of_words.no_padding()
+        self.of_words.normalizer = None
+        self.of_words.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         ids = self.library.get_vocab()
         self.last = np.zeros(max(ids.values()) + 1, bool)
         self.last[[i for token, i in ids.items() if token.endswith("</w>")]] = True
-        self.known, self.words, self.held = {}, {}, 0
-
-    def values(self, ids: np.ndarray, ends: np.ndarray) -> list:
-        """What is kept of several pieces' ids, given where each ends."""
-        starts = np.r_[0, ends[:-1]]
-        if self.counts:
-            return (ends - starts).tolist()
-        raw = ids.astype(f"<u{self.width}").tobytes()
-        return [*map(raw.__getitem__, map(slice, (starts * self.width).tolist(), (ends * self.width).tolist()))]
-
-    def ask(self, parts: list[str]) -> Iterator[tuple[str, object]]:
-        """The library's ids of each part."""
-        ids = [e.ids for e in self.library.encode_batch_fast(parts, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
-        return zip(parts, self.values(flat, np.cumsum([*map(len, ids)], dtype=np.int64)), strict=True)
-
-    def ask_words(self, words: list[str]) -> Iterator[tuple[str, object]]:
-        """The same for single words, many at a time; the last token of a word tells that it is the last."""
-        lines = [" ".join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
-        ids = [e.ids for e in self.library.encode_batch_fast(lines, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
-        return zip(words, self.values(flat, np.flatnonzero(self.last[flat]) + 1), strict=True)
-
-    def learn(self, parts: set[str]) -> None:
-        """Make sure that all these chunks are known; what was known before may be forgotten for them."""
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew with the empty word, which has no ids."""
+        self.known, self.held = {"": 0}, 0
+        self.sizes, self.ids = np.zeros(1, np.int64), np.zeros(0, f"<u{self.width}")
+
+    def ask(self, library: Tokenizer, lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids of all lines, one after the other, and how many each line has."""
+        ids = [e.ids for e in library.encode_batch_fast(lines, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), self.ids.dtype, int(sizes.sum())), sizes
+
+    def learn(self, words: pa.StringArray) -> np.ndarray:
+        """The numbers of distinct words; what was known before may be forgotten for them."""
         if self.held > (COUNT_CACHE_BYTES if self.counts else CACHE_BYTES):
-            self.known, self.words, self.held = {}, {}, 0
-        new = [*parts.difference(self.known)]
-        odd = {c for c in new if UNUSUAL.search(c)}
-        self.known.update(self.ask([*odd]))
-        plain = [c for c in new if c not in odd] if odd else new
-        found = self.split("\n".join([*plain, ""]).lower())
-        before = len(self.words)
-        self.words.update(self.ask_words([*set(found).difference(self.words, "\n")]))
-        self.held += ENTRY_BYTES * (len(new) + len(self.words) - before) + sum(map(len, new))
-        values, start = [*map(self.words.get, found)], 0  # a line feed has none and ends its chunk
-        for c in plain:
-            end = values.index(None, start)
-            self.known[c] = values[start] if end == start + 1 else sum(values[start:end]) if self.counts else b"".join(values[start:end])
-            start = end + 1
+            self.forget()
+        every = words.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.fromiter(map(self.known.get, every, repeat(-1)), np.int64, len(every))
+        new = numbers < 0
+        if new.any():
+            odd = new & pc.match_substring_regex(words, UNUSUAL).to_numpy(zero_copy_only=False)
+            whole, plain = ([every[k] for k in np.flatnonzero(x).tolist()] for x in (odd, new & ~odd))
+            whole_ids, whole_sizes = self.ask(self.library, whole)
+            # Many words at a time; the last token of a word tells that it is the last.
+            ids, _ = self.ask(self.of_words, [" ".join(plain[k : k + WORDS_AT_ONCE]) for k in range(0, len(plain), WORDS_AT_ONCE)])
+            sizes = np.diff(np.flatnonzero(self.last[ids]), prepend=-1)
+            start = len(self.known)
+            numbers[odd], numbers[new & ~odd] = np.split(np.arange(start, start + len(whole) + len(plain)), [len(whole)])
+            self.known.update(zip(chain(whole, plain), range(start, start + len(whole) + len(plain)), strict=True))
+            self.sizes = np.concatenate([self.sizes, whole_sizes, sizes])
+            if not self.counts:
+                self.ids = np.concatenate([self.ids, whole_ids, ids])
+            self.held += ENTRY_BYTES * (len(whole) + len(plain)) + sum(map(len, whole))
+        return numbers
+
+    def split(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The chunk numbers of all texts and where each text ends; the word numbers of all chunks and where each chunk ends."""
+        # Letters A-Z become small at once where no mark of a special token can come of it, which leaves fewer distinct chunks.
+        whole = pc.fill_null(pa.array(texts, pa.string()), "")
+        whole = pc.if_else(pc.match_substring_regex(whole, r"<\|"), whole, pc.ascii_lower(whole))
+        parts = pc.ascii_split_whitespace(whole)
+        found = parts.flatten().dictionary_encode()
+        distinct = found.dictionary
+        words = pc.replace_substring_regex(pc.utf8_lower(distinct), self.rule, r"\0 ")
+        pieces = pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(distinct, UNUSUAL), distinct, words))
+        named = pieces.flatten().dictionary_encode()
+        return (found.indices.to_numpy(), parts.offsets.to_numpy()[1:],
+                self.learn(named.dictionary)[named.indices.to_numpy()], pieces.offsets.to_numpy()[1:])
 
     def encode(self, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
-        end = np.array([end_id], f"<u{self.width}").tobytes()
-        split = [chunks(t or "") for t in texts]
-        self.learn(set().union(*split))
-        for parts in split:
-            yield np.frombuffer(b"".join([*map(self.known.__getitem__, parts), end]), f"<u{self.width}")
+        found, text_ends, words, chunk_ends = self.split(texts)
+        sizes = self.sizes[words]
+        ids = self.ids[ragged(sizes, (np.cumsum(self.sizes) - self.sizes)[words])]
+        ends = np.r_[0, np.cumsum(sizes)][np.r_[0, chunk_ends]]
+        sizes = np.diff(ends)[found]
+        ids = ids[ragged(sizes, ends[found])]
+        ends = np.r_[0, np.cumsum(sizes)][np.r_[0, text_ends]].tolist()
+        end = np.array([end_id], ids.dtype)
+        for start, stop in pairwise(ends):
+            yield np.concatenate([ids[start:stop], end])
 
     def count(self, texts: list[str | None]) -> list[int]:
-        split = [chunks(t or "") for t in texts]
-        self.learn(set().union(*split))
-        return [sum(map(self.known.__getitem__, parts)) for parts in split]
+        found, text_ends, words, chunk_ends = self.split(texts)
+        sizes = np.diff(np.r_[0, np.cumsum(self.sizes[words])][np.r_[0, chunk_ends]])
+        return np.diff(np.r_[0, np.cumsum(sizes[found])][np.r_[0, text_ends]]).tolist()
 
 
 @lru_cache(maxsize=1)
