@@ -44,7 +44,7 @@ MAGIC = b"TOKSHARD"
 HEADER = struct.Struct("<8sIIQQI4x")
 SHARD_BYTES = 32 << 20
 CACHE_BYTES = 80 << 20
-COUNT_CACHE_BYTES = 40 << 20  # where only numbers of tokens are wanted, beside other work in the same workers
+COUNT_CACHE_BYTES = 80 << 20  # where only numbers of tokens are wanted, beside other work in the same workers
 ENTRY_BYTES = 200  # of a known word
 SLICE_CHARACTERS = 4 << 20
 WORDS_AT_ONCE = 32
